@@ -13,5 +13,13 @@ Layout:
   streaming/  Structured Streaming jobs over the performance feed
 """
 
+import sys
+
+from pyspark import cloudpickle as _cloudpickle
+
 __all__ = ["__version__"]
 __version__ = "0.1.0"
+
+# Python workers need no installed copy of this package: functions shipped to
+# them (Arrow kernels, grouped-map and stateful functions) are pickled by value.
+_cloudpickle.register_pickle_by_value(sys.modules[__name__])
