@@ -564,7 +564,8 @@ SELECT loan_id, split,
 FROM scored CROSS JOIN fit WHERE split IN ('valid', 'test')"""
 
 SERVICER_DELINQUENCY_PROFILE = _with(_REPAYMENT, _SCORED) + """,
-last_servicer AS (SELECT loan_id, lower(trim(arg_max(servicer_name, month))) AS servicer FROM cur GROUP BY loan_id)
+last_servicer AS (SELECT loan_id, lower(trim(servicer_name)) AS servicer FROM cur
+                  QUALIFY row_number() OVER (PARTITION BY loan_id ORDER BY month DESC) = 1)
 SELECT servicer, count(*) AS loans, avg(Early_Delinquency_Flag) AS mean_delinquency,
        avg(CASE WHEN Early_Delinquency_Flag >= 3 THEN 1.0 ELSE 0.0 END) AS severe_share,
        avg(target) AS abnormal_rate
