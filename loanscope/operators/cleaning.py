@@ -41,31 +41,27 @@ def numeric_sentinels(df: DataFrame, codes: dict[str, int | str] | None = None)
     columns are ignored.
     """
     codes = dict(NUMERIC_SENTINELS if codes is None else codes)
-    out = df
+    exprs = {}
     for c, code in codes.items():
         if c not in df.columns:
             continue
         hit = F.col(c).eqNullSafe(F.lit(code).cast(df.schema[c].dataType))
-        out = out.withColumns({
-            f"{c}_missing": flag(hit).cast("int"),
-            c: F.when(hit, F.lit(None).cast(df.schema[c].dataType)).otherwise(F.col(c)),
-        })
-    return out
+        exprs[f"{c}_missing"] = flag(hit).cast("int")
+        exprs[c] = F.when(hit, F.lit(None).cast(df.schema[c].dataType)).otherwise(F.col(c))
+    return df.withColumns(exprs) if exprs else df
 
 
 def category_sentinels(df: DataFrame, cols: Sequence[str] = CATEGORY_SENTINEL_COLUMNS,
                        codes: Sequence[str] = CATEGORY_SENTINEL_CODES) -> DataFrame:
     """Text that trims to one of ``codes`` becomes NULL with ``<col>_missing`` = 1; other text is untouched."""
-    out = df
+    exprs = {}
     for c in cols:
         if c not in df.columns:
             continue
         hit = F.trim(F.col(c)).isin(*codes)
-        out = out.withColumns({
-            f"{c}_missing": flag(hit).cast("int"),
-            c: F.when(hit, F.lit(None).cast("string")).otherwise(F.col(c)),
-        })
-    return out
+        exprs[f"{c}_missing"] = flag(hit).cast("int")
+        exprs[c] = F.when(hit, F.lit(None).cast("string")).otherwise(F.col(c))
+    return df.withColumns(exprs) if exprs else df
 
 
 def string_columns(df: DataFrame, exclude: Iterable[str] = KEY_COLUMNS) -> list[str]:
@@ -108,15 +104,15 @@ def apply_vocabularies(df: DataFrame, vocab: DataFrame, cols: Sequence[str]) ->
     maps: dict[str, dict[str, int]] = {c: {} for c in cols}
     for r in rows:
         maps.setdefault(r["column"], {})[r["value"]] = r["code"]
-    out = df
+    exprs = {}
     for c in cols:
         m = maps.get(c, {})
         lit_map = F.create_map(*[x for kv in m.items() for x in (F.lit(kv[0]), F.lit(kv[1]))]) if m else None
         unk = m.get(UNKNOWN_TEXT, 0)
         val = F.coalesce(F.col(c), F.lit(MISSING_TEXT))
         code = F.coalesce(F.try_element_at(lit_map, val), F.lit(unk)) if lit_map is not None else F.lit(unk)
-        out = out.withColumn(c, code.cast("int"))
-    return out
+        exprs[c] = code.cast("int")
+    return df.withColumns(exprs) if exprs else df
 
 
 def label_encode(train: DataFrame, df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
@@ -130,13 +126,13 @@ def fit_medians(train: DataFrame, cols: Sequence[str]) -> dict[str, float]:
 
 
 def apply_medians(df: DataFrame, medians: dict[str, float], as_double: bool = True) -> DataFrame:
-    out = df
+    exprs = {}
     for c, m in medians.items():
         if c not in df.columns:
             continue
         v = F.col(c).cast("double") if as_double else F.col(c)
-        out = out.withColumn(c, F.coalesce(v, F.lit(float(m))))
-    return out
+        exprs[c] = F.coalesce(v, F.lit(float(m)))
+    return df.withColumns(exprs) if exprs else df
 
 
 def median_impute(train: DataFrame, df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
