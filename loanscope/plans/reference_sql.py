@@ -640,6 +640,42 @@ SELECT loan_id AS Id,
        least(greatest((lof_score - lo) / CASE WHEN hi = lo THEN 1 ELSE hi - lo END, 0), 1) AS target
 FROM lof CROSS JOIN fit"""
 
+_GRID_DISTANCE = ("CASE g.metric WHEN 'manhattan' THEN {man} WHEN 'cosine' THEN {cos} ELSE {euc} END").format(
+    man=_DISTANCES["manhattan"], cos=_DISTANCES["cosine"], euc=_DISTANCES["euclidean"])
+
+LOF_GRID_SEARCH = _with(_VECTORS) + f""",
+metrics AS (SELECT DISTINCT metric FROM lof_grid),
+cand AS (
+  SELECT candidate_id, n_neighbors, metric,
+         least(n_neighbors, (SELECT count(*) FROM refs) - 1) AS k FROM lof_grid),
+rr AS (
+  SELECT g.metric, a.loan_id AS o, b.loan_id AS nb, {_GRID_DISTANCE} AS dist
+  FROM refs a JOIN refs b ON a.loan_id <> b.loan_id CROSS JOIN metrics g),
+rr_ranked AS (SELECT *, row_number() OVER (PARTITION BY metric, o ORDER BY dist, nb) AS rk FROM rr),
+kd AS (
+  SELECT c.candidate_id, r.o, r.dist AS kdist
+  FROM cand c JOIN rr_ranked r ON r.metric = c.metric AND r.rk = c.k),
+ref_lrd AS (
+  SELECT c.candidate_id, x.o, 1 / (avg(greatest(x.dist, kd.kdist)) + 1e-10) AS lrd
+  FROM cand c JOIN rr_ranked x ON x.metric = c.metric AND x.rk <= c.k
+  JOIN kd ON kd.candidate_id = c.candidate_id AND kd.o = x.nb
+  GROUP BY c.candidate_id, x.o),
+qr AS (
+  SELECT g.metric, a.loan_id AS p, a.target, b.loan_id AS nb, {_GRID_DISTANCE} AS dist
+  FROM scaled a CROSS JOIN refs b CROSS JOIN metrics g WHERE a.split = 'valid'),
+qr_ranked AS (SELECT *, row_number() OVER (PARTITION BY metric, p ORDER BY dist, nb) AS rk FROM qr),
+lof AS (
+  SELECT c.candidate_id, q.p, any_value(q.target) AS y,
+         avg(l.lrd) / (1 / (avg(greatest(q.dist, kd.kdist)) + 1e-10)) - 1.5 AS s
+  FROM cand c JOIN qr_ranked q ON q.metric = c.metric AND q.rk <= c.k
+  JOIN kd ON kd.candidate_id = c.candidate_id AND kd.o = q.nb
+  JOIN ref_lrd l ON l.candidate_id = c.candidate_id AND l.o = q.nb
+  GROUP BY c.candidate_id, q.p),
+src AS (SELECT candidate_id, s, y FROM lof WHERE y IS NOT NULL),
+""" + _metrics("src", "candidate_id") + """
+SELECT c.candidate_id, c.n_neighbors, c.metric, m.AUPRC, m.AUROC
+FROM cand c LEFT JOIN met m USING (candidate_id)"""
+
 # ---------------------------------------------------------------------------- feature table
 
 FEATURE_NAMES_DEFAULT = [
@@ -714,5 +750,6 @@ REFERENCE_SQL: dict[str, str] = {
     "knn_distance_score": KNN_DISTANCE_SCORE,
     "lof_score": LOF_SCORE,
     "lof_test_submission": LOF_TEST_SUBMISSION,
+    "lof_grid_search": LOF_GRID_SEARCH,
     "feature_manifest": FEATURE_MANIFEST,
 }

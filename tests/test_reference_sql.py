@@ -69,6 +69,7 @@ JOBS = {
     "knn_distance_score": (jobs.knn_distance_score, ["loan_id"]),
     "lof_score": (jobs.lof_score, ["loan_id"]),
     "lof_test_submission": (jobs.lof_test_submission, ["Id"]),
+    "lof_grid_search": (jobs.lof_grid_search, ["candidate_id"]),
     "feature_manifest": (jobs.feature_manifest, ["feature_index"]),
 }
 
