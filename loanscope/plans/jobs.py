@@ -70,12 +70,13 @@ def merge_performance_corrections(spark: SparkSession, data_dir: str) -> DataFra
 
 def normal_training_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     d = LoanData(spark, data_dir)
-    return cleaning.normal_only(d.loans).select("loan_id", "OriginalUPB", "OriginalInterestRate")
+    normal = (F.col("split") == "train") & (F.col("target") == 0)
+    return d.loans_with(["OriginalUPB", "OriginalInterestRate"], where=normal)
 
 
 def split_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     d = LoanData(spark, data_dir)
-    return d.loans.groupBy("split").agg(
+    return d.splits.groupBy("split").agg(
         F.count(F.lit(1)).alias("loans"),
         F.count("target").alias("labeled"),
         F.count_if(F.col("target") == 1).alias("abnormal"),
@@ -102,7 +103,7 @@ def numeric_sentinels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_sentinels(spark: SparkSession, data_dir: str) -> DataFrame:
     d = LoanData(spark, data_dir)
-    out = cleaning.category_sentinels(d.loans)
+    out = cleaning.category_sentinels(d.loans_with(cleaning.CATEGORY_SENTINEL_COLUMNS))
     cols = ["loan_id"]
     for c in cleaning.CATEGORY_SENTINEL_COLUMNS:
         cols += [c, f"{c}_missing"]

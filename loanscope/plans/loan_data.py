@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanscope.operators import cleaning
@@ -39,6 +39,18 @@ class LoanData:
         """One row per loan_id (copies removed), raw values, NaN as NULL."""
         return tables.dedupe_origination(self.origination_raw)
 
+    def loans_with(self, cols: list[str], where: Column | None = None) -> DataFrame:
+        """One row per loan_id of just these columns (plus loan_id), optionally filtered.
+
+        Rows sharing a loan_id are exact copies, so deduplicating the projection
+        gives the same rows as projecting the deduplicated table, and a filter
+        on the loan's own values may run before the deduplication: the scan
+        reads only the columns asked for and receives the filter.
+        """
+        keep = ["loan_id"] + [c for c in cols if c != "loan_id"]
+        raw = self.origination_raw if where is None else self.origination_raw.where(where)
+        return tables.dedupe_origination(raw.select(*keep))
+
     @cached_property
     def performance_raw(self) -> DataFrame:
         return tables.read_performance_raw(self.spark, self.data_dir)
@@ -50,7 +62,7 @@ class LoanData:
 
     @cached_property
     def splits(self) -> DataFrame:
-        return self.loans.select("loan_id", "split", "target")
+        return self.loans_with(["split", "target"])
 
     # ----------------------------------------------------------- panel
     @cached_property
@@ -63,7 +75,7 @@ class LoanData:
 
     @cached_property
     def eligibility(self) -> DataFrame:
-        return amortization_eligible(self.loans)
+        return amortization_eligible(self.loans_with(["ProductType", "InterestOnlyFlag", "BalloonIndicator"]))
 
     @cached_property
     def repayment(self) -> DataFrame:
