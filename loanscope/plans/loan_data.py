@@ -57,8 +57,14 @@ class LoanData:
 
     @cached_property
     def current(self) -> DataFrame:
-        """Latest report per loan-month."""
-        return tables.latest_reports(self.performance_raw)
+        """Latest report per loan-month, hash-partitioned by loan_id.
+
+        A loan-month holds about one report, so combining before the shuffle
+        saves little; partitioning by loan_id once serves both the per-month
+        pick and every later per-loan grouping (the panel), which then needs
+        no second shuffle of the largest table.
+        """
+        return tables.latest_reports(self.performance_raw.repartition("loan_id"))
 
     @cached_property
     def splits(self) -> DataFrame:
