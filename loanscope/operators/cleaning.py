@@ -94,12 +94,22 @@ def fit_vocabularies(train: DataFrame, cols: Sequence[str]) -> DataFrame:
     return vocab.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
 
 
+# Vocabularies up to this many entries (all columns together) are applied as
+# literal maps inside the projection; larger ones are applied by joins.
+LITERAL_VOCABULARY_LIMIT = 50_000
+
+
 def apply_vocabularies(df: DataFrame, vocab: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Replace each text column by its code; values outside the vocabulary get UNKNOWN's code.
 
-    The vocabulary is collected (it is bounded by the distinct train values) and
-    applied as literal maps, so the transform adds no join or shuffle.
+    The vocabulary size is checked first.  A small one (the usual case: codes,
+    states, company names) is collected and applied as literal maps, so the
+    transform adds no join or shuffle.  A larger one never reaches the driver:
+    each column is coded by an equi-join with its part of the vocabulary.
     """
+    size = vocab.count()
+    if size > LITERAL_VOCABULARY_LIMIT:
+        return _apply_vocabularies_by_join(df, vocab, cols)
     rows = vocab.collect()
     maps: dict[str, dict[str, int]] = {c: {} for c in cols}
     for r in rows:
@@ -115,6 +125,20 @@ def apply_vocabularies(df: DataFrame, vocab: DataFrame, cols: Sequence[str]) ->
     return df.withColumns(exprs) if exprs else df
 
 
+def _apply_vocabularies_by_join(df: DataFrame, vocab: DataFrame, cols: Sequence[str]) -> DataFrame:
+    unknown = vocab.where(F.col("value") == UNKNOWN_TEXT).select("column", F.col("code").alias("_unk"))
+    out = df
+    for c in cols:
+        part = vocab.where(F.col("column") == c).select(F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_c_{c}"))
+        unk = unknown.where(F.col("column") == c).select(F.col("_unk").alias(f"_u_{c}"))
+        out = (out.withColumn(f"_v_{c}", F.coalesce(F.col(c), F.lit(MISSING_TEXT)))
+               .join(part, on=f"_v_{c}", how="left")
+               .crossJoin(F.broadcast(unk))
+               .withColumn(c, F.coalesce(F.col(f"_c_{c}"), F.col(f"_u_{c}")).cast("int"))
+               .drop(f"_v_{c}", f"_c_{c}", f"_u_{c}"))
+    return out
+
+
 def label_encode(train: DataFrame, df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     cols = list(cols or string_columns(df))
     return apply_vocabularies(df, fit_vocabularies(train, cols), cols)

@@ -168,3 +168,14 @@ def test_ranking_metrics_null_without_both_labels(spark):
     df = spark.createDataFrame([(0.1, 1), (0.2, 1)], "s double, y int")
     r = ranking_metrics(df, "s", "y").collect()[0]
     assert r["AUPRC"] is None and r["AUROC"] is None
+
+
+def test_label_encoding_by_join_equals_literal_maps(spark, monkeypatch):
+    train = spark.createDataFrame([("Y", "b"), ("N", "a"), (None, "c")], "flag string, name string")
+    apply = spark.createDataFrame([(1, None, "c"), (2, "N", "z"), (3, "X", "a"), (4, "Y", None)],
+                                  "id int, flag string, name string")
+    small = {r["id"]: (r["flag"], r["name"]) for r in cleaning.label_encode(train, apply, ["flag", "name"]).collect()}
+    monkeypatch.setattr(cleaning, "LITERAL_VOCABULARY_LIMIT", 0)
+    large = {r["id"]: (r["flag"], r["name"]) for r in cleaning.label_encode(train, apply, ["flag", "name"]).collect()}
+    # code-point order puts UNKNOWN before lower-case names: UNKNOWN 0, a 1, b 2, c 3
+    assert small == large == {1: (0, 3), 2: (1, 0), 3: (2, 1), 4: (3, 0)}
