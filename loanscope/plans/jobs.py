@@ -634,6 +634,21 @@ def _fusion_inputs(spark: SparkSession, data_dir: str, pca: bool = False):
     return scores, name
 
 
+def detector_score_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid and test loans with one score column per detector, stored by key and read back.
+
+    The three repayment scores (their robust-scaled feature values) and LOF
+    (50 neighbours, Euclidean) on the feature table are assembled by loan_id (a detector without a score for a
+    loan leaves NULL there), written as Parquet partitioned by split, and
+    reloaded.  Fusion and weight searches can start from this table instead of
+    recomputing every detector.
+    """
+    scores, lof_name = _fusion_inputs(spark, data_dir)
+    out = sinks.work_dir(spark, "detector_score_table")
+    path = sinks.write_parquet(scores, os.path.join(out, "scores"), partition_by=["split"])
+    return spark.read.parquet(path).select("loan_id", "split", "target", *REPAYMENT_SCORES, lof_name)
+
+
 def fuse(scores: DataFrame, weights: dict[str, float], fit_split: str = "valid") -> DataFrame:
     """Min-max each present score on ``fit_split``, weight (renormalised over present detectors), clip."""
     present = {k: v for k, v in weights.items() if k in scores.columns}
