@@ -692,8 +692,11 @@ def _fusion_job(spark: SparkSession, data_dir: str, pca: bool) -> DataFrame:
                                                                   F.col("clipped").alias("target")),
                     os.path.join(out, "submission"))
     report = [("AUPRC", m["AUPRC"]), ("AUROC", m["AUROC"])] + [(f"Weight_{k}", v) for k, v in weights.items()]
-    sinks.write_csv(spark.createDataFrame(report, "Metric string, Value double"), os.path.join(out, "metrics"),
-                    single_file=True)
+    long = spark.createDataFrame(report, "Metric string, Value double")
+    sinks.write_csv(long, os.path.join(out, "metrics"), single_file=True)
+    # the same figures as one wide row: AUPRC, AUROC, Weight_<detector>...
+    wide = long.groupBy().pivot("Metric", [name for name, _ in report]).agg(F.first("Value"))
+    sinks.write_csv(wide, os.path.join(out, "summary"), single_file=True)
     cols = ["loan_id", "split", "target", *REPAYMENT_SCORES, lof_name, "fused", "clipped"]
     return fused.select(*cols)
 
