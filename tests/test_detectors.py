@@ -157,3 +157,19 @@ def test_detector_leaderboard_agrees_with_lof_job(spark, sf001):
 
     m = ranking_metrics(lof.join(labels, "loan_id"), "lof_score", "target").collect()[0]
     assert math.isclose(board.loc["lof_k50_euclidean", "AUPRC"], m["AUPRC"], rel_tol=1e-12)
+
+
+def test_forest_prefilter_draws_the_same_sample(spark, monkeypatch):
+    from loanscope.operators import forest
+
+    rng = np.random.default_rng(4)
+    rows = [(i, [float(v) for v in rng.normal(size=3)]) for i in range(6000)]
+    train = spark.createDataFrame(rows, "loan_id long, vec array<double>")
+    narrowed = forest.fit_forest(train, n_trees=10, max_samples=32, seed=5)
+    monkeypatch.setattr(forest, "PREFILTER_FACTOR", 1e9)
+    full = forest.fit_forest(train, n_trees=10, max_samples=32, seed=5)
+    key = ["group", "tree", "node"]
+    a = narrowed.sort_values(key).reset_index(drop=True)
+    b = full.sort_values(key).reset_index(drop=True)
+    assert len(a) > 10
+    assert a.equals(b)
