@@ -35,11 +35,15 @@ LOF_OFFSET = 1.5
 
 
 def lof_scores_for_ks(refs: DataFrame, queries: DataFrame, ks: Sequence[int], metric: str,
-                      id_col: str = "loan_id", vec: str = "vec") -> DataFrame:
+                      id_col: str = "loan_id", vec: str = "vec",
+                      query_neighbors: DataFrame | None = None) -> DataFrame:
     """``k, id, lof_score`` for every requested neighbour count (each capped at |R| - 1).
 
     One exact neighbour search per side at the largest count; smaller counts
     reuse its leading ranks, since ranks are a total order (distance, then id).
+    ``query_neighbors`` may pass in the queries' search (``knn_join`` of the
+    queries on ``refs`` with this metric and at least the largest count), when
+    another detector has already run it.
     """
     n_r = refs.count()
     if n_r < 2:
@@ -47,7 +51,10 @@ def lof_scores_for_ks(refs: DataFrame, queries: DataFrame, ks: Sequence[int], me
     caps = sorted({min(int(k), n_r - 1) for k in ks})
     kmax = caps[-1]
     rr = knn_join(refs, refs, kmax, metric, exclude_self=True, query_id=id_col, ref_id=id_col, vec=vec)
-    qr = knn_join(queries, refs, kmax, metric, exclude_self=False, query_id=id_col, ref_id=id_col, vec=vec)
+    if query_neighbors is None:
+        qr = knn_join(queries, refs, kmax, metric, exclude_self=False, query_id=id_col, ref_id=id_col, vec=vec)
+    else:
+        qr = query_neighbors.where(F.col("rank") <= kmax)
     klist = F.array(*[F.lit(k) for k in caps])
 
     def per_k(nb: DataFrame) -> DataFrame:
@@ -78,15 +85,20 @@ def lof_scores_for_ks(refs: DataFrame, queries: DataFrame, ks: Sequence[int], me
 
 
 def lof_scores(refs: DataFrame, queries: DataFrame, k: int, metric: str,
-               id_col: str = "loan_id", vec: str = "vec") -> DataFrame:
+               id_col: str = "loan_id", vec: str = "vec", query_neighbors: DataFrame | None = None) -> DataFrame:
     """``id, lof_score`` = mean neighbour lrd / own lrd − 1.5 (k capped at |R| − 1)."""
-    return lof_scores_for_ks(refs, queries, [k], metric, id_col, vec).drop("k")
+    return lof_scores_for_ks(refs, queries, [k], metric, id_col, vec, query_neighbors).drop("k")
 
 
 def knn_distance_scores(refs: DataFrame, queries: DataFrame, k: int, metric: str = "euclidean",
                         id_col: str = "loan_id", vec: str = "vec") -> DataFrame:
     """``id, knn_score, knn_mean``: distance to the k-th nearest reference and mean over the k."""
     nb = knn_join(queries, refs, k, metric, query_id=id_col, ref_id=id_col, vec=vec)
+    return knn_distance_from(nb, id_col)
+
+
+def knn_distance_from(nb: DataFrame, id_col: str = "loan_id") -> DataFrame:
+    """k-th and mean distance per query from a finished neighbour search."""
     return nb.groupBy("query_id").agg(
         F.max("distance").alias("knn_score"), F.avg("distance").alias("knn_mean")
     ).withColumnRenamed("query_id", id_col)

@@ -20,7 +20,7 @@ from loanscope.functions.quantiles import approx_column_quantiles, column_median
 from loanscope.functions.ranking import ranking_metrics
 from loanscope.operators import cleaning
 from loanscope.operators.detectors import (
-    knn_distance_scores, lof_scores, lof_scores_for_ks, mahalanobis_scores, one_class_scores,
+    knn_distance_from, knn_distance_scores, lof_scores, lof_scores_for_ks, mahalanobis_scores, one_class_scores,
     pca_reconstruction_scores,
 )
 from loanscope.operators.forest import fit_forest, forest_scores
@@ -502,10 +502,19 @@ def detector_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
         model = fit_pca(refs, "vec", RISK_COLUMNS)
         return pca_reconstruction_scores(model, valid, 3).select("loan_id", F.col("score"))
 
+    shared: dict[str, DataFrame] = {}
+
+    def euclidean_50() -> DataFrame:
+        # one search of the valid loans at k = 50 serves both the LOF and the k-NN detector
+        if "nb" not in shared:
+            shared["nb"] = knn_join(valid, refs, 50, "euclidean")
+        return shared["nb"]
+
     detectors = {
         "lof_k15_manhattan": lambda: lof_scores(refs, valid, 15, "manhattan").withColumnRenamed("lof_score", "score"),
-        "lof_k50_euclidean": lambda: lof_scores(refs, valid, 50, "euclidean").withColumnRenamed("lof_score", "score"),
-        "knn_k50": lambda: knn_distance_scores(refs, valid, 50).select("loan_id", F.col("knn_score").alias("score")),
+        "lof_k50_euclidean": lambda: lof_scores(refs, valid, 50, "euclidean", query_neighbors=euclidean_50())
+        .withColumnRenamed("lof_score", "score"),
+        "knn_k50": lambda: knn_distance_from(euclidean_50()).select("loan_id", F.col("knn_score").alias("score")),
         "pca_recon_k3": pca_recon,
     }
     rows = []
