@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanscope.llm import sentencepiece_bpe, url_filter
+from loanscope.llm import language_id, license_scan, passages, sentencepiece_bpe, url_filter, warc
+from loanscope.sources.sinks import work_dir
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,3 +32,42 @@ def sentencepiece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by host rules and URL terms."""
     return url_filter.judge_urls(table(spark, data_dir, "pages"))
+
+
+def remainder(key: str, modulus: int) -> Column:
+    """Remainder of the key's checksum, for splits that don't depend on row order."""
+    return F.crc32(F.col(key).cast("string")) % modulus
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document; a quarter of the documents is held out of training."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = remainder("doc_id", 4) == 2
+    model = language_id.fit(docs.where(~held_out))
+    return language_id.predict(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), F.col("_language.lang").alias("lang_pred"), F.col("_language.score").alias("score"))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    found = license_scan.scan(table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_words", F.size("places").cast("long").alias("n_base"), F.array_min("places").alias("first_word"),
+                        F.array_max("places").alias("last_word"), F.concat_ws(",", "phrase_labels").alias("base_labels"),
+                        F.concat_ws(",", "labels").alias("labels"), "score")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold passages of the benchmark, with the items they leak."""
+    found = passages.find_passages(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    items = F.array_sort(F.col("items").cast("array<string>"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.concat_ws(",", items), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every page as a web-archive record, read the archives back and describe the records."""
+    pages = table(spark, data_dir, "pages")
+    files = warc.write_archives(pages, work_dir(spark, "page_archives"), key="page_id", url="url", payload="html")
+    return warc.read_archives(files).select(
+        F.col("record_key").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to_key").cast("long").alias("refers_to"))

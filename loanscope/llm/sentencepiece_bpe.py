@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanscope.llm.words import slices
+
 SPACE = "▁"
 #: Segments kept per worker; beyond it the memory starts afresh.
 KEPT_SEGMENTS = 1_000_000
@@ -181,18 +183,6 @@ class MergeModel:
         return text
 
 
-def slices(texts: list[str], most: int = BATCH_CHARS) -> Iterator[tuple[int, int]]:
-    """Index ranges of neighbouring texts with about ``most`` characters each."""
-    start = held = 0
-    for i, text in enumerate(texts):
-        held += len(text)
-        if held >= most:
-            yield start, i + 1
-            start, held = i + 1, 0
-    if start < len(texts):
-        yield start, len(texts)
-
-
 def encode_and_decode(df: DataFrame, model: bytes, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Encode every whole text and decode the ids again.
 
@@ -205,7 +195,7 @@ def encode_and_decode(df: DataFrame, model: bytes, key: str = "doc_id", text: st
         bpe = MergeModel(model)
         for batch in batches:
             keys, texts = batch.column(0), batch.column(1).to_pylist()
-            for start, end in slices(texts):
+            for start, end in slices(texts, BATCH_CHARS):
                 coded = bpe.encode(texts[start:end])
                 offsets = np.fromiter(accumulate(map(len, coded), initial=0), np.int32, len(coded) + 1)
                 values = np.fromiter(chain.from_iterable(coded), np.int32, offsets[-1])
