@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanscope.llm import language_id, license_scan, passages, sentencepiece_bpe, url_filter, warc
+from loanscope.llm import language_id, license_scan, passages, sentencepiece_bpe, url_filter, vantage_search, warc
 from loanscope.sources.sinks import work_dir
 
 
@@ -71,3 +71,9 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.read_archives(files).select(
         F.col("record_key").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to_key").cast("long").alias("refers_to"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector, searched exactly."""
+    rows = table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return vantage_search.nearest(rows, rows.where("vec_id % 20 = 0"), k=20, relax=1.0)
