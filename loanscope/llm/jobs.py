@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanscope.llm import language_id, license_scan, passages, sentencepiece_bpe, url_filter, vantage_search, warc
+from loanscope.llm import language_id, license_scan, minhash, passages, sentencepiece_bpe, url_filter, vantage_search, warc
 from loanscope.sources.sinks import work_dir
 
 
@@ -77,3 +77,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector, searched exactly."""
     rows = table(spark, data_dir, "embeddings").select("vec_id", "embedding")
     return vantage_search.nearest(rows, rows.where("vec_id % 20 = 0"), k=20, relax=1.0)
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents; the smallest id of each group is kept."""
+    found = minhash.near_duplicates(table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
