@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanscope.llm import language_id, license_scan, minhash, passages, sentencepiece_bpe, url_filter, vantage_search, warc
+from loanscope.llm import language_id, license_scan, minhash, passages, ppm, sentencepiece_bpe, url_filter, vantage_search, warc
 from loanscope.sources.sinks import work_dir
 
 
@@ -83,3 +83,12 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-duplicate documents; the smallest id of each group is kept."""
     found = minhash.near_duplicates(table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document; a seventh of the documents is held out of training."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = remainder("doc_id", 7) == 2
+    return ppm.score(docs, ~held_out).select(
+        "doc_id", held_out.alias("held_out"), F.col("n_words").alias("n_tokens"), "n_known", F.col("train_words").alias("train_tokens"),
+        F.col("word_score").alias("base_score"), "score")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanscope.llm.groups import connected, first_of_copies
-from loanscope.llm.words import slices
+from loanscope.llm.words import STEP, mixed, slices, word_hashes
 from loanscope.sources.sinks import lineage_cut
 
 SHINGLE = 5
@@ -35,31 +35,11 @@ DEVIATIONS = 5
 _RANDOM = np.random.default_rng(11)
 _FACTORS = _RANDOM.integers(1, 1 << 32, BANDS * BAND_ROWS, np.uint32) | np.uint32(1)
 _OFFSETS = _RANDOM.integers(0, 1 << 32, BANDS * BAND_ROWS, np.uint32)
-_BYTES = _RANDOM.integers(1, 1 << 63, 256, np.uint64)
-_STEP = np.uint64(0x9E3779B97F4A7C15)
-
-
-def mixed(values: np.ndarray) -> np.ndarray:
-    """64-bit values with every bit spread over the whole word."""
-    values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return values ^ (values >> np.uint64(32))
 
 
 def shingle_sets(texts: list[str | None]) -> Iterator[np.ndarray]:
     """Sorted hashes of each text's different word shingles; A-Z are lower-cased, white space parts words."""
-    parts = [(t or "").encode().lower() + b"\n" for t in texts]
-    data = np.frombuffer(b"".join(parts), np.uint8)
-    gap = (data == 32) | ((data >= 9) & (data <= 13))
-    starts = np.flatnonzero(~gap & np.concatenate([[True], gap[:-1]]))
-    ends = np.flatnonzero(gap & ~np.concatenate([[True], gap[:-1]]))
-    within = np.arange(len(data)) - np.repeat(starts, np.diff(np.append(starts, len(data)))) if len(starts) and starts[0] == 0 else None
-    if within is None:  # white space ahead of the first word
-        lead = starts[0] if len(starts) else len(data)
-        within = np.concatenate([np.zeros(lead, np.int64), np.arange(lead, len(data)) - np.repeat(starts, np.diff(np.append(starts, len(data))))])
-    powers = np.cumprod(np.full(int((ends - starts).max(initial=0)) + 1, _STEP))
-    values = np.where(gap, np.uint64(0), _BYTES[data] * powers[np.minimum(within, len(powers) - 1)])
-    words = mixed(np.add.reduceat(values, starts)) if len(starts) else np.zeros(0, np.uint64)
-    first = np.searchsorted(starts, np.cumsum([0, *map(len, parts)]))
+    words, first = word_hashes(texts)
     for a, b in zip(first[:-1], first[1:]):
         own, size = words[a:b], min(SHINGLE, b - a)
         if not size:
@@ -67,7 +47,7 @@ def shingle_sets(texts: list[str | None]) -> Iterator[np.ndarray]:
             continue
         shingles = np.zeros(len(own) - size + 1, np.uint64)
         for k in range(size):
-            shingles = (shingles + own[k:k + len(shingles)]) * _STEP
+            shingles = (shingles + own[k:k + len(shingles)]) * STEP
         yield np.unique(mixed(shingles))
 
 
@@ -79,7 +59,7 @@ def signature(shingles: np.ndarray) -> tuple[np.ndarray, bytes]:
         np.minimum(least, (values[start:start + 2048] * _FACTORS + _OFFSETS).min(axis=0), out=least)
     keys = np.arange(1, BANDS + 1, dtype=np.uint64)
     for column in least.reshape(BANDS, BAND_ROWS).T:
-        keys = mixed(keys * _STEP + column)
+        keys = mixed(keys * STEP + column)
     low = mixed(least.astype(np.uint64))  # a multiplier leaves the lowest bits of a hash too regular
     return keys.view(np.int64), b"".join(np.packbits((low >> np.uint64(b)) & np.uint64(1)).tobytes() for b in range(BITS))
 
