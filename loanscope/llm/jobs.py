@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanscope.llm import language_id, license_scan, minhash, passages, ppm, sentencepiece_bpe, url_filter, vantage_search, warc
+from loanscope.llm import language_id, license_scan, line_dedup, minhash, passages, ppm, sentencepiece_bpe, url_filter, vantage_search, warc
 from loanscope.sources.sinks import work_dir
 
 
@@ -92,3 +92,9 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     return ppm.score(docs, ~held_out).select(
         "doc_id", held_out.alias("held_out"), F.col("n_words").alias("n_tokens"), "n_known", F.col("train_words").alias("train_tokens"),
         F.col("word_score").alias("base_score"), "score")
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier line of the corpus."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_dedup.drop_repeated_lines(docs).select("doc_id", F.col("_dropped").alias("n_dropped"), "text")
