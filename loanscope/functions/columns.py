@@ -58,6 +58,6 @@ def clip01(c: Column) -> Column:
     )
 
 
-def safe_div(num: Column, den: Column) -> Column:
-    """num / den, or 1.0 as the divisor when den is 0 (scalers' convention)."""
-    return num / F.when(den == 0, F.lit(1.0)).otherwise(den)
+def trim_space(c: Column) -> Column:
+    """Without white space of any kind at either end."""
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loanscope.functions.columns import flag
+from loanscope.functions.columns import flag, trim_space
 from loanscope.functions.quantiles import column_medians
 
 # Unknown-value codes applied by default.  The codes of MI_Pct (999) and the
@@ -58,7 +58,7 @@ def category_sentinels(df: DataFrame, cols: Sequence[str] = CATEGORY_SENTINEL_CO
     for c in cols:
         if c not in df.columns:
             continue
-        hit = F.trim(F.col(c)).isin(*codes)
+        hit = trim_space(F.col(c)).isin(*codes)
         exprs[f"{c}_missing"] = flag(hit).cast("int")
         exprs[c] = F.when(hit, F.lit(None).cast("string")).otherwise(F.col(c))
     return df.withColumns(exprs) if exprs else df

@@ -25,10 +25,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from loanscope.operators.neighbors import knn_join
-from loanscope.operators.scaling import PCAModel, covariance, fit_pca
+from loanscope.operators.scaling import PCAModel, covariance
 
 LOF_EPS = 1e-10
 LOF_OFFSET = 1.5
@@ -55,33 +54,23 @@ def lof_scores_for_ks(refs: DataFrame, queries: DataFrame, ks: Sequence[int], me
         qr = knn_join(queries, refs, kmax, metric, exclude_self=False, query_id=id_col, ref_id=id_col, vec=vec)
     else:
         qr = query_neighbors.where(F.col("rank") <= kmax)
-    klist = F.array(*[F.lit(k) for k in caps])
-
-    def per_k(nb: DataFrame) -> DataFrame:
-        return nb.withColumn("k", F.explode(F.filter(klist, lambda k: k >= F.col("rank"))))
-
-    rrk = per_k(rr).cache()
-    kd = rrk.where(F.col("rank") == F.col("k")).select("k", F.col("query_id").alias("neighbor_id"),
-                                                         F.col("distance").alias("kd"))
-    lrd_r = (rrk.join(kd, on=["k", "neighbor_id"], how="inner")
-             .groupBy("k", "query_id")
-             .agg(F.avg(F.greatest("distance", "kd")).alias("_mr"))
-             .select("k", F.col("query_id").alias("neighbor_id"), (1.0 / (F.col("_mr") + LOF_EPS)).alias("lrd_nb")))
-    q = (per_k(qr).join(kd, on=["k", "neighbor_id"], how="inner")
-         .join(lrd_r, on=["k", "neighbor_id"], how="inner")
-         .groupBy("k", "query_id")
-         .agg(F.avg(F.greatest("distance", "kd")).alias("_mr"), F.avg("lrd_nb").alias("_mlrd")))
-    lrd_p = 1.0 / (F.col("_mr") + LOF_EPS)
-    caps_of = {min(int(k), n_r - 1): [] for k in ks}
-    for k in ks:
-        caps_of[min(int(k), n_r - 1)].append(int(k))
-    # map each capped count back to every requested count that uses it
-    req = F.create_map(*[x for c, req_ks in caps_of.items() for x in (F.lit(c), F.array(*[F.lit(r) for r in req_ks]))])
-    return q.select(
-        F.explode(req[F.col("k")]).alias("k"),
-        F.col("query_id").alias(id_col),
-        (F.col("_mlrd") / lrd_p - LOF_OFFSET).alias("lof_score"),
-    )
+    # Every reference's k-th distances and local densities as arrays over the requested counts,
+    # so that each side is joined with them once, whatever the number of counts.
+    def over_counts(value) -> F.Column:
+        return F.array(*[value(i, k) for i, k in enumerate(caps)])
+
+    def reach(i: int, k: int) -> F.Column:
+        return F.avg(F.when(F.col("rank") <= k, F.greatest("distance", F.col("kd")[i])))
+
+    rr = rr.cache()
+    kd = rr.groupBy(F.col("query_id").alias("neighbor_id")).agg(
+        over_counts(lambda i, k: F.max(F.when(F.col("rank") == k, F.col("distance")))).alias("kd"))
+    density = rr.join(kd, on="neighbor_id", how="inner").groupBy(F.col("query_id").alias("neighbor_id")).agg(
+        over_counts(lambda i, k: 1.0 / (reach(i, k) + LOF_EPS)).alias("lrd"))
+    q = qr.join(kd.join(density, on="neighbor_id"), on="neighbor_id", how="inner").groupBy("query_id").agg(
+        over_counts(lambda i, k: F.avg(F.when(F.col("rank") <= k, F.col("lrd")[i])) * (reach(i, k) + LOF_EPS) - LOF_OFFSET).alias("lof"))
+    wanted = [F.struct(F.lit(int(k)).alias("k"), F.col("lof")[caps.index(min(int(k), n_r - 1))].alias("lof_score")) for k in ks]
+    return q.select(F.col("query_id").alias(id_col), F.explode(F.array(*wanted)).alias("_s")).select("_s.k", id_col, "_s.lof_score")
 
 
 def lof_scores(refs: DataFrame, queries: DataFrame, k: int, metric: str,
@@ -110,11 +99,6 @@ def pca_reconstruction_scores(model: PCAModel, queries: DataFrame, k: int, vec:
     return queries.select(*keep, model.reconstruction_error(vec, k, "score"))
 
 
-def pca_project(model: PCAModel, df: DataFrame, k: int, vec: str = "vec", out: str = "vec",
-                keep: Sequence[str] = ("loan_id",)) -> DataFrame:
-    return df.select(*keep, model.project(vec, k, out))
-
-
 # ------------------------------------------------------------------ Mahalanobis
 
 def _mahalanobis_col(vec: str, mu: np.ndarray, prec: np.ndarray) -> F.Column:
@@ -168,66 +152,51 @@ def mahalanobis_scores(refs: DataFrame, queries: DataFrame, d: int, contaminatio
 # ------------------------------------------------------------------ one-class boundary
 
 def one_class_scores(refs: DataFrame, queries: DataFrame, d: int, nu: float = 0.05, n_features: int = 256,
-                     iterations: int = 60, seed: int = 42, vec: str = "vec",
+                     iterations: int = 30, seed: int = 42, vec: str = "vec",
                      keep: Sequence[str] = ("loan_id",)) -> DataFrame:
     """Approximate RBF one-class boundary; higher score = farther outside.
 
     γ = 1 / (d · variance of all cells) as for the kernel solver's default.
     Random Fourier features z(x) = sqrt(2/D) cos(Wx + b) make the kernel
-    linear; the one-class objective ½‖w‖² + 1/(ν n) Σ max(0, ρ − w·z) − ρ is
-    minimised by full-batch subgradient steps, each one Arrow-batched pass that
-    sums the gradient over the partitions.  Score = ρ − w·z(x).
+    linear.  The dual problem, the shortest mean of any share ν of the mapped
+    training rows, is solved by conditional-gradient steps: each moves w
+    towards the mean of the ν rows that lie lowest along w.  ρ is the
+    ν-quantile of w·z over the training rows, so a share ν lies outside.
+    Score = ρ − w·z(x).
     """
     stats = refs.select(F.explode(vec).alias("v")).agg(F.var_pop("v").alias("var")).collect()[0]
-    var = float(stats["var"] or 1.0) or 1.0
-    gamma = 1.0 / (d * var)
+    gamma = 1.0 / (d * (float(stats["var"] or 1.0) or 1.0))
     rng = np.random.default_rng(seed)
-    W = rng.normal(scale=np.sqrt(2 * gamma), size=(d, n_features))
-    b = rng.uniform(0, 2 * np.pi, size=n_features)
-    scale = np.sqrt(2.0 / n_features)
-    n = refs.count()
-    feats = refs.select(vec).cache()
-    w = np.full(n_features, 0.0)
-    rho = 0.0
-    for it in range(iterations):
-        lr = 1.0 / (1 + it)
-        w_now, rho_now = w.copy(), rho
-
-        def grad(batches, w_now=w_now, rho_now=rho_now):
-            g = np.zeros(n_features)
-            cnt = 0.0
-            for bt in batches:
-                if len(bt) == 0:
-                    continue
-                x = np.vstack(bt[vec].to_numpy()).astype(float)
-                z = scale * np.cos(x @ W + b)
-                viol = (z @ w_now) < rho_now
-                g += z[viol].sum(axis=0)
-                cnt += float(viol.sum())
-            yield pd.DataFrame({"i": np.arange(n_features + 1, dtype=np.int32), "g": np.append(g, cnt)})
-
-        sums = feats.mapInPandas(grad, "i int, g double").groupBy("i").agg(F.sum("g").alias("g")).collect()
-        gv = np.zeros(n_features + 1)
-        for r in sums:
-            gv[r["i"]] = r["g"]
-        g_w = w - gv[:n_features] / (nu * n)
-        g_rho = gv[n_features] / (nu * n) - 1.0
-        w = w - lr * g_w
-        rho = rho - lr * g_rho
-    feats.unpersist()
-    w_b, W_b, b_b, rho_b = w, W, b, rho
-
-    @F.pandas_udf("double")
-    def boundary(vs: pd.Series) -> pd.Series:
-        x = np.vstack(vs.to_numpy()).astype(float)
-        z = scale * np.cos(x @ W_b + b_b)
-        return pd.Series(rho_b - z @ w_b)
-
-    return queries.select(*keep, boundary(F.col(vec)).alias("score"))
-
-
-def fit_pca_on(refs: DataFrame, cols: Sequence[str], vec: str = "vec") -> PCAModel:
-    return fit_pca(refs, vec, cols)
-
-
-VECTOR_SCHEMA = T.ArrayType(T.DoubleType())
+    directions = rng.normal(scale=np.sqrt(2 * gamma), size=(d, n_features))
+    phases = rng.uniform(0, 2 * np.pi, size=n_features)
+
+    def mapped(rows: pd.Series) -> np.ndarray:
+        return np.sqrt(2.0 / n_features) * np.cos(np.vstack(rows.to_numpy()).astype(float) @ directions + phases)
+
+    def along(w: np.ndarray) -> F.Column:
+        return F.pandas_udf(lambda rows: pd.Series(mapped(rows) @ w), "double")(F.col(vec))
+
+    def mean_below(w: np.ndarray, cut: float) -> np.ndarray:
+        """Mean of the mapped training rows that lie at most at ``cut`` along ``w``."""
+        def sums(batches):
+            total = np.zeros(n_features + 1)
+            for batch in batches:
+                if len(batch):
+                    z = mapped(batch[vec])
+                    z = z[z @ w <= cut]
+                    total += np.append(z.sum(axis=0), len(z))
+            yield pd.DataFrame({"i": np.arange(n_features + 1), "v": total})
+
+        parts = train.mapInPandas(sums, "i int, v double").groupBy("i").agg(F.sum("v").alias("v")).orderBy("i").toPandas()["v"].to_numpy()
+        return parts[:-1] / max(parts[-1], 1.0)
+
+    def lowest(w: np.ndarray) -> float:
+        return float(train.agg(F.percentile_approx(along(w), nu, 10_000)).first()[0] or 0.0)
+
+    train = refs.select(vec).cache()
+    w = mean_below(np.zeros(n_features), 0.0)
+    for step in range(iterations):
+        w += 2.0 / (step + 3) * (mean_below(w, lowest(w)) - w)
+    rho = lowest(w)
+    train.unpersist()
+    return queries.select(*keep, (F.lit(rho) - along(w)).alias("score"))

@@ -10,12 +10,14 @@ and tuning.
 
 from __future__ import annotations
 
+import logging
 import os
 import random
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loanscope.functions.columns import clip01, trim_space
 from loanscope.functions.quantiles import approx_column_quantiles, column_medians, grouped_quantiles
 from loanscope.functions.ranking import ranking_metrics
 from loanscope.operators import cleaning
@@ -39,6 +41,8 @@ from loanscope.plans.features import FEATURE_NAMES, build_features, feature_grou
 from loanscope.plans.loan_data import RISK_COLUMNS, LoanData
 from loanscope.sources import ingest, sinks, tables
 
+log = logging.getLogger(__name__)
+
 REPAYMENT_SCORES = ["Early_Delinquency_Flag", "amort_short_mean", "Zero_Payment_Streak"]
 
 
@@ -121,28 +125,28 @@ def label_encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def median_impute_static(spark: SparkSession, data_dir: str) -> DataFrame:
     d = LoanData(spark, data_dir)
     cols = cleaning.numeric_columns(d.loans)
-    return d.loans_imputed.select("loan_id", *[F.col(c).cast("double").alias(c) for c in cols])
+    return d.loans_imputed(cols).select("loan_id", *[F.col(c).cast("double").alias(c) for c in cols])
 
 
 def static_interactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     d = LoanData(spark, data_dir)
-    return static_interactions(d.loans_imputed).select("loan_id", "LTV_x_DTI", "UPB_per_CreditScore", "InterestRate_x_LTV")
+    return static_interactions(d.loans_imputed(["OriginalLTV", "OriginalDTI", "OriginalUPB", "CreditScore", "OriginalInterestRate"])).select("loan_id", "LTV_x_DTI", "UPB_per_CreditScore", "InterestRate_x_LTV")
 
 
 def risk_flags_job(spark: SparkSession, data_dir: str) -> DataFrame:
     d = LoanData(spark, data_dir)
-    return risk_flags(d.loans_imputed).select("loan_id", "Single_Borrower_Flag",
+    return risk_flags(d.loans_imputed(["NumberOfBorrowers", "OriginalDTI", "CreditScore", "OriginalLTV"])).select("loan_id", "Single_Borrower_Flag",
                                               "High_DTI_and_Low_CreditScore_Flag", "High_LTV_Flag")
 
 
 def debt_flags_job(spark: SparkSession, data_dir: str) -> DataFrame:
     d = LoanData(spark, data_dir)
-    return debt_flags(d.loans_imputed).select("loan_id", "DTI_HighRisk_Flag", "DTI_MidRisk_Flag", "Borrowers_Risk_Flag")
+    return debt_flags(d.loans_imputed(["OriginalDTI", "NumberOfBorrowers"])).select("loan_id", "DTI_HighRisk_Flag", "DTI_MidRisk_Flag", "Borrowers_Risk_Flag")
 
 
 def debt_burden_job(spark: SparkSession, data_dir: str) -> DataFrame:
     d = LoanData(spark, data_dir)
-    return debt_burden(d.loans_imputed).select("loan_id", "BorrowerCount_Ajusted_DTI", "Affordability_Index")
+    return debt_burden(d.loans_imputed(["NumberOfBorrowers", "OriginalDTI", "OriginalLTV"])).select("loan_id", "BorrowerCount_Ajusted_DTI", "Affordability_Index")
 
 
 def amortization_eligible(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,9 +198,10 @@ def ltv_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def ltv_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     d = LoanData(spark, data_dir)
     last = d.panel.select("loan_id", F.expr(last_present("EstimatedLTV")).alias("EstimatedLTV_last_val"))
-    orig = d.loans_imputed.select("loan_id", F.col("OriginalLTV").alias("_oltv"))
+    medians = d.medians(["OriginalLTV"])
+    orig = cleaning.apply_medians(d.loans_nulled, medians).select("loan_id", F.col("OriginalLTV").alias("_oltv"))
     j = last.join(orig, on="loan_id", how="left").withColumn(
-        "_oltv", F.coalesce(F.col("_oltv"), F.lit(float(d.original_ltv_median))))
+        "_oltv", F.coalesce(F.col("_oltv"), F.lit(medians["OriginalLTV"])))
     change = F.col("EstimatedLTV_last_val") - F.col("_oltv")
     return j.select("loan_id", "EstimatedLTV_last_val", change.alias("LTV_Change"),
                     (change / (F.abs(F.col("_oltv")) + 1e-9)).alias("LTV_Change_Rate"))
@@ -222,6 +227,12 @@ def maturity_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.select("loan_id", F.expr(maturity_pressure_expr()).cast("double").alias("MaturityPressure_Index"))
 
 
+def late_days() -> Column:
+    """Days from 00:00 UTC of the month after a report's period to its arrival, in any session time zone."""
+    first = F.make_date(F.floor(F.col("MonthlyReportingPeriod") / 100).cast("int"), F.col("MonthlyReportingPeriod") % 100, F.lit(1))
+    return F.unix_micros("received_at") / 86400e6 - F.unix_date(F.add_months(first, 1))
+
+
 def panel_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per split: copies, restatements, gaps, missing balances and late reports of the feed."""
     d = LoanData(spark, data_dir)
@@ -233,9 +244,7 @@ def panel_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct(F.struct(*cols)).alias("distinct_rows"),
         F.max(F.struct("received_at", F.col("InterestBearingUPB").isNull().alias("ib_null"))).alias("_latest"),
-        F.count_if(F.col("received_at") > F.to_utc_timestamp(
-            F.add_months(F.to_date(F.concat(F.col("MonthlyReportingPeriod").cast("string"), F.lit("01")), "yyyyMMdd"), 1),
-            "UTC") + F.expr("INTERVAL 31 DAYS")).alias("late"),
+        F.count_if(late_days() > 31).alias("late"),
     )
     per_loan = per_month.groupBy("loan_id").agg(
         F.sum("rows").alias("reports"),
@@ -262,10 +271,7 @@ def panel_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_report_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lateness in days per reporting period: count, maximum, exact p99, and reports over 31 days."""
     raw = LoanData(spark, data_dir).performance_raw
-    due = F.to_utc_timestamp(F.add_months(F.to_date(F.concat(F.col("MonthlyReportingPeriod").cast("string"),
-                                                              F.lit("01")), "yyyyMMdd"), 1), "UTC")
-    late = raw.select("MonthlyReportingPeriod",
-                      ((F.unix_micros("received_at") - F.unix_micros(due)) / 86400e6).alias("late_days")).cache()
+    late = raw.select("MonthlyReportingPeriod", late_days().alias("late_days")).cache()
     base = late.groupBy("MonthlyReportingPeriod").agg(
         F.count(F.lit(1)).alias("reports"), F.max("late_days").alias("max_late_days"),
         F.count_if(F.col("late_days") > 31).alias("late_31"))
@@ -369,7 +375,7 @@ def servicer_delinquency_profile(spark: SparkSession, data_dir: str) -> DataFram
         F.max_by("servicer_name", "month").alias("_s"))
     per_loan = (last.join(d.repayment.select("loan_id", "Early_Delinquency_Flag"), on="loan_id", how="inner")
                 .join(d.splits.select("loan_id", "target"), on="loan_id", how="left")
-                .withColumn("servicer", F.lower(F.trim(F.col("_s")))))
+                .withColumn("servicer", F.lower(trim_space(F.col("_s")))))
     return per_loan.groupBy("servicer").agg(
         F.count(F.lit(1)).alias("loans"),
         F.avg("Early_Delinquency_Flag").alias("mean_delinquency"),
@@ -507,7 +513,7 @@ def detector_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     def euclidean_50() -> DataFrame:
         # one search of the valid loans at k = 50 serves both the LOF and the k-NN detector
         if "nb" not in shared:
-            shared["nb"] = knn_join(valid, refs, 50, "euclidean")
+            shared["nb"] = sinks.lineage_cut(knn_join(valid, refs, 50, "euclidean"))
         return shared["nb"]
 
     detectors = {
@@ -524,6 +530,7 @@ def detector_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
             m = ranking_metrics(s, "score", "target").collect()[0]
             rows.append((name, m["AUPRC"], m["AUROC"]))
         except Exception:  # a failing detector is reported, the others go on
+            log.exception("detector %s failed", name)
             rows.append((name, None, None))
     board = spark.createDataFrame(rows, "Detector string, AUPRC double, AUROC double")
     w = Window.orderBy(F.col("AUPRC").desc_nulls_last(), F.col("Detector"))
@@ -542,16 +549,16 @@ def lof_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = []
     for metric in sorted({r["metric"] for r in grid}):
         cands = [r for r in grid if r["metric"] == metric]
-        s = lof_scores_for_ks(refs, valid, [r["n_neighbors"] for r in cands], metric)
-        ids = F.create_map(*[x for r in cands for x in (F.lit(r["n_neighbors"]), F.lit(r["candidate_id"]))])
-        parts.append(s.withColumn("candidate_id", ids[F.col("k")]))
+        s = lof_scores_for_ks(refs, valid, sorted({r["n_neighbors"] for r in cands}), metric)
+        parts.append(s.withColumn("metric", F.lit(metric)))
     allp = parts[0]
     for p in parts[1:]:
         allp = allp.unionByName(p)
-    m = ranking_metrics(allp.join(labels, on="loan_id", how="inner"), "lof_score", "target", by=["candidate_id"])
+    m = ranking_metrics(allp.join(labels, on="loan_id", how="inner"), "lof_score", "target", by=["k", "metric"])
     g = spark.createDataFrame([(r["candidate_id"], r["n_neighbors"], r["metric"]) for r in grid],
                               "candidate_id int, n_neighbors int, metric string")
-    return g.join(m.select("candidate_id", "AUPRC", "AUROC"), on="candidate_id", how="left")
+    m = m.select(F.col("k").alias("n_neighbors"), "metric", "AUPRC", "AUROC")
+    return g.join(m, on=["n_neighbors", "metric"], how="left").select(*g.columns, "AUPRC", "AUROC")
 
 
 def lof_parameter_search(spark: SparkSession, data_dir: str, trials: int = 50, seed: int = 42) -> DataFrame:
@@ -579,6 +586,7 @@ def lof_parameter_search(spark: SparkSession, data_dir: str, trials: int = 50, s
             for r in ranking_metrics(s, "lof_score", "target", by=["k"]).collect():
                 results[(r["k"], m)] = (r["AUPRC"], r["AUROC"], "COMPLETE")
         except Exception:  # a failed trial scores 0 and the search goes on
+            log.exception("trials with metric %s failed", m)
             for k in ks:
                 results[(k, m)] = (0.0, None, "FAIL")
     rows = []
@@ -586,9 +594,9 @@ def lof_parameter_search(spark: SparkSession, data_dir: str, trials: int = 50, s
         ap, auc, state = results.get((k, m), (0.0, None, "FAIL"))
         ap = 0.0 if ap is None or ap != ap else ap
         rows.append((i, float(ap), auc, m, int(k), state))
-    log = spark.createDataFrame(rows, "number int, value double, AUROC double, params_metric string, "
+    trials_log = spark.createDataFrame(rows, "number int, value double, AUROC double, params_metric string, "
                                       "params_n_neighbors int, state string")
-    return log.orderBy(F.col("value").desc(), "number")
+    return trials_log.orderBy(F.col("value").desc(), "number")
 
 
 # ====================================================================== feature table
@@ -599,27 +607,29 @@ def build_loan_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Zero-based positions of the feature table's columns, written beside the exported table."""
+    """Write the feature table and, beside it, the zero-based positions of its columns; returns the positions."""
+    return _write_feature_table(spark, data_dir, sinks.work_dir(spark, "feature_manifest"))[1]
+
+
+def _write_feature_table(spark: SparkSession, data_dir: str, out: str) -> tuple[DataFrame, DataFrame]:
+    """``features`` (Parquet by split) and ``feature_names`` (CSV) in the folder ``out``."""
     feats, model = build_features(LoanData(spark, data_dir))
-    names = model.names
-    manifest = spark.createDataFrame([(n, i) for i, n in enumerate(names)], "feature_name string, feature_index int")
-    sinks.write_csv(manifest, os.path.join(sinks.work_dir(spark, "feature_manifest"), "feature_names"), single_file=True)
-    return manifest
+    store = sinks.write_parquet(feats, os.path.join(out, "features"), partition_by=["split"])
+    manifest = spark.createDataFrame([(n, i) for i, n in enumerate(model.names)], "feature_name string, feature_index int")
+    sinks.write_csv(manifest, os.path.join(out, "feature_names"), single_file=True)
+    return spark.read.parquet(store).select("split", "loan_id", "target", *model.names), manifest
 
 
 def export_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scaled features, labels and ids per split as Parquet (partitioned by split) plus CSVs and the manifest."""
-    feats, model = build_features(LoanData(spark, data_dir))
     out = sinks.work_dir(spark, "export_feature_tables")
-    store = sinks.write_parquet(feats, os.path.join(out, "features"), partition_by=["split"])
-    back = spark.read.parquet(store)
-    sinks.write_csv(back.select("loan_id", "split", *model.names), os.path.join(out, "csv", "features"))
-    sinks.write_csv(back.where(F.col("split") != "test").select("loan_id", "split", "target"),
-                    os.path.join(out, "csv", "labels"))
-    sinks.write_csv(spark.createDataFrame([(n, i) for i, n in enumerate(model.names)],
-                                          "feature_name string, feature_index int"),
-                    os.path.join(out, "csv", "feature_names"), single_file=True)
-    return back.select("split", "loan_id", "target", *model.names)
+    feats, _ = _write_feature_table(spark, data_dir, out)
+    for split in tables.SPLITS:
+        own = feats.where(F.col("split") == split)
+        sinks.write_csv(own.drop("target"), os.path.join(out, "csv", split, "features"))
+        if split != "test":
+            sinks.write_csv(own.select("loan_id", "split", "target"), os.path.join(out, "csv", split, "labels"))
+    return feats
 
 
 # ====================================================================== fusion
@@ -640,7 +650,7 @@ def _fusion_inputs(spark: SparkSession, data_dir: str, pca: bool = False):
     scores = feats.where(F.col("split").isin("valid", "test")).select(
         "loan_id", "split", "target", *REPAYMENT_SCORES).join(
         lof.withColumnRenamed("lof_score", name), on="loan_id", how="left")
-    return scores, name
+    return sinks.lineage_cut(scores), name
 
 
 def detector_score_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -670,8 +680,7 @@ def fuse(scores: DataFrame, weights: dict[str, float], fit_split: str = "valid")
     fused = F.lit(0.0)
     for c, w in present.items():
         fused = fused + F.lit(w / total) * F.col(c)
-    return scaled.withColumn("fused", fused).withColumn(
-        "clipped", F.least(F.greatest(F.col("fused"), F.lit(0.0)), F.lit(1.0)))
+    return scaled.withColumn("fused", fused).withColumn("clipped", clip01(F.col("fused")))
 
 
 def _weights(spark: SparkSession, data_dir: str) -> dict[str, float]:
@@ -721,8 +730,8 @@ def pca_fusion_ensemble_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def fusion_weight_search(spark: SparkSession, data_dir: str, trials: int = 100, seed: int = 42) -> DataFrame:
     """Seeded search of four weights in [0, 1] maximising valid AUPRC; the best weights score test.
 
-    Round one draws 60 % of the trials uniformly, round two perturbs the best so
-    far.  Each round is one job: every valid loan is scored under every trial's
+    The configured weights are trial 0.  Round one draws 60 % of the trials uniformly,
+    round two perturbs the best so far.  Each round is one job: every valid loan is scored under every trial's
     weights (the trial table is a bounded parameter list) and AUPRC is grouped
     by trial.  All-zero weights score 0.
     """
@@ -747,7 +756,9 @@ def fusion_weight_search(spark: SparkSession, data_dir: str, trials: int = 100,
         res = {r["trial"]: r["AUPRC"] for r in ranking_metrics(ex, "score", "target", by=["trial"]).collect()}
         return [0.0 if sum(c) == 0 or res.get(i) is None else float(res[i]) for i, c in enumerate(cands)]
 
-    first = [[rng.random() for _ in dets] for _ in range(max(1, int(trials * 0.6)))]
+    configured = _weights(spark, data_dir)
+    first = [[configured.get(name, 0.0) for name in dets]]
+    first += [[rng.random() for _ in dets] for _ in range(int(trials * 0.6) - 1)]
     for c, v in zip(first, evaluate(first)):
         log.append((c, v))
     best = max(log, key=lambda t: t[1])[0]

@@ -101,20 +101,13 @@ class LoanData:
         """Numeric sentinels (default codes) replaced by NULL, with flags."""
         return cleaning.numeric_sentinels(self.loans)
 
-    @cached_property
-    def static_medians(self) -> dict[str, float]:
-        df = self.loans_nulled
-        cols = cleaning.numeric_columns(self.loans)
-        return cleaning.fit_medians(df.where(F.col("split") == "train"), cols)
+    def medians(self, cols: list[str]) -> dict[str, float]:
+        """Training medians of the given origination columns, sentinels left out."""
+        return cleaning.fit_medians(self.loans_nulled.where(F.col("split") == "train"), cols)
 
-    @cached_property
-    def loans_imputed(self) -> DataFrame:
-        """Numeric origination values with sentinels nulled and nulls filled by train medians (doubles)."""
-        return cleaning.apply_medians(self.loans_nulled, self.static_medians)
-
-    @cached_property
-    def original_ltv_median(self) -> float:
-        return self.static_medians.get("OriginalLTV", 0.0)
+    def loans_imputed(self, cols: list[str]) -> DataFrame:
+        """All loans, the given columns as doubles with sentinels and nulls filled by training medians."""
+        return cleaning.apply_medians(self.loans_nulled, self.medians(cols))
 
     # ----------------------------------------------------------- risk vectors
     @cached_property

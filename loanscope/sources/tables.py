@@ -135,15 +135,9 @@ def read_sentinel_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_origination(raw: DataFrame) -> DataFrame:
-    """One row per loan_id.  Rows sharing a loan_id are exact copies, so any one serves;
-    ``max`` over the row struct makes the pick independent of row order anyway."""
-    cols = [c for c in raw.columns if c != "loan_id"]
-    return raw.groupBy("loan_id").agg(F.max(F.struct(*cols)).alias("_r")).select("loan_id", "_r.*")
-
-
-def read_loans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deduplicated origination table: one typed row per loan_id."""
-    return dedupe_origination(read_origination_raw(spark, data_dir))
+    """One row per loan_id.  Rows sharing a loan_id are exact copies, so the maximum of each
+    column is that row's value; columns that nobody asks for are then neither aggregated nor read."""
+    return raw.groupBy("loan_id").agg(*(F.max(c).alias(c) for c in raw.columns if c != "loan_id"))
 
 
 def latest_reports(perf: DataFrame) -> DataFrame:
@@ -151,7 +145,7 @@ def latest_reports(perf: DataFrame) -> DataFrame:
 
     Copies (equal loan_id, month, received_at) collapse.  The struct max orders by
     received_at first and then by the remaining fields, so the choice never
-    depends on row order.  It is one hash aggregation with map-side combine.
+    depends on row order.
     """
     rest = [c for c in perf.columns if c not in ("loan_id", "month", "received_at")]
     return (
@@ -161,7 +155,3 @@ def latest_reports(perf: DataFrame) -> DataFrame:
         .select(*perf.columns)
     )
 
-
-def read_current_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest report per loan-month of the performance table, NaN as NULL."""
-    return latest_reports(read_performance_raw(spark, data_dir))

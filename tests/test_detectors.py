@@ -159,17 +159,24 @@ def test_detector_leaderboard_agrees_with_lof_job(spark, sf001):
     assert math.isclose(board.loc["lof_k50_euclidean", "AUPRC"], m["AUPRC"], rel_tol=1e-12)
 
 
-def test_forest_prefilter_draws_the_same_sample(spark, monkeypatch):
-    from loanscope.operators import forest
-
+@pytest.mark.parametrize("n", [100, 256, 1000, 6000])
+def test_every_tree_gets_a_full_sample(spark, n):
     rng = np.random.default_rng(4)
-    rows = [(i, [float(v) for v in rng.normal(size=3)]) for i in range(6000)]
-    train = spark.createDataFrame(rows, "loan_id long, vec array<double>")
-    narrowed = forest.fit_forest(train, n_trees=10, max_samples=32, seed=5)
-    monkeypatch.setattr(forest, "PREFILTER_FACTOR", 1e9)
-    full = forest.fit_forest(train, n_trees=10, max_samples=32, seed=5)
-    key = ["group", "tree", "node"]
-    a = narrowed.sort_values(key).reset_index(drop=True)
-    b = full.sort_values(key).reset_index(drop=True)
-    assert len(a) > 10
-    assert a.equals(b)
+    rows = [(i, [float(v) for v in rng.normal(size=2)]) for i in range(n)]
+    nodes = fit_forest(spark.createDataFrame(rows, "loan_id long, vec array<double>"), n_trees=12, seed=5)
+    assert sorted(nodes["tree"].unique()) == list(range(12))
+    assert set(nodes["psi"]) == {min(256, n)}
+
+
+def test_one_class_boundary_leaves_its_share_outside(spark):
+    refs, _, _ = _planted(spark, n=2000)
+    outside = (one_class_scores(refs, refs, 4, nu=0.05).toPandas()["score"] > 0).mean()
+    assert 0.03 <= outside <= 0.07
+
+
+def test_robust_distance_resists_a_cluster_in_training(spark):
+    rng = np.random.default_rng(3)
+    x = np.vstack([rng.normal(size=(800, 3)), rng.normal(size=(200, 3)) * 0.1 + 9])
+    refs = spark.createDataFrame([(i, [float(v) for v in r]) for i, r in enumerate(x)], "loan_id long, vec array<double>")
+    got = mahalanobis_scores(refs, refs, 3).toPandas().sort_values("loan_id")["score"].to_numpy()
+    assert got[800:].min() > np.quantile(got[:800], 0.99)

@@ -37,3 +37,8 @@ def test_series_features_shuffle_once_per_input(spark, sf001):
     plan = _plan(jobs.balance_window_stats_job(spark, sf001))
     assert plan.count("Exchange hashpartitioning") <= 2
     assert "Window" not in plan
+
+
+def test_scaled_and_flagged_loans_read_few_columns(spark, sf001):
+    for job in (jobs.robust_scale, jobs.risk_flags_job, jobs.numeric_sentinels):
+        assert all(schema.count(":") <= 10 for schema in _read_schemas(job(spark, sf001)))
