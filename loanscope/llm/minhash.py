@@ -120,7 +120,7 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", perc
     key reachable over links).  A text of fewer words is one shingle; a null or empty text
     has none and is linked with nothing.  Rows that repeat a key stay repeated.
     """
-    rows = lineage_cut(first_of_copies(signatures(df, key, text), "_id", "_digest"))
+    rows = lineage_cut(first_of_copies(lineage_cut(signatures(df, key, text)), "_id", "_digest"))
     different = rows.where("_id = _first and _size > 0").dropDuplicates(["_id"])
     bands = different.select("_id", F.explode("_bands").alias("_band"))
     hubs = bands.groupBy("_band").agg(F.min("_id").alias("_hub"), F.max("_id").alias("_last")).where("_hub < _last")
