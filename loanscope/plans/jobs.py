@@ -40,6 +40,7 @@ from loanscope.operators.static_features import (
 from loanscope.plans.features import FEATURE_NAMES, build_features, feature_groups, feature_vectors
 from loanscope.plans.loan_data import RISK_COLUMNS, LoanData
 from loanscope.sources import ingest, sinks, tables
+from loanscope.sources.bucket_table import BucketTable
 
 log = logging.getLogger(__name__)
 
@@ -63,13 +64,20 @@ def ingest_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(pub)
 
 
-def merge_performance_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert late corrections into the current performance table (latest arrival wins per measure)."""
+def merge_performance_corrections(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Upsert late corrections into the current performance table (latest arrival wins per measure).
+
+    ``table_dir`` keeps the table between runs: it is filled from the reports once, and later
+    runs rewrite only the buckets that new reports or corrections change.
+    """
     d = LoanData(spark, data_dir)
-    res = ingest.merge_corrections(d.current, tables.read_corrections(spark, data_dir),
-                                   d.origination_raw.select("loan_id"))
-    pub, _ = ingest.publish(res, sinks.work_dir(spark, "merge_performance_corrections"), "loan_performance_current")
-    return spark.read.parquet(pub)
+    folder = table_dir or sinks.work_dir(spark, "merge_performance_corrections")
+    corrections = ingest.split_known(tables.read_corrections(spark, data_dir), d.origination_raw.select("loan_id"))
+    current = BucketTable(spark, os.path.join(folder, "current"), ingest.MERGED_SCHEMA)
+    current.upsert(ingest.as_sources(d.current).unionByName(ingest.as_sources(corrections.published)), ingest.latest_values)
+    quarantined = BucketTable(spark, os.path.join(folder, "quarantine"), corrections.quarantined.schema)
+    quarantined.upsert(corrections.quarantined, DataFrame.distinct)
+    return ingest.corrected_reports(current.read())
 
 
 def normal_training_loans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,9 +12,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loanscope.sources.sinks import write_parquet
-from loanscope.sources.tables import BALANCE_COLUMNS, SPLITS, dedupe_origination, latest_reports
+from loanscope.sources.tables import BALANCE_COLUMNS, PERFORMANCE_SCHEMA, SPLITS, dedupe_origination, latest_reports
 
 CORRECTED_MEASURES = ["CurrentActualUPB", "InterestBearingUPB", "CurrentNonInterestBearingUPB", "EstimatedLTV"]
 
@@ -74,52 +75,45 @@ def ingest_performance(perf_raw: DataFrame, known_loans: DataFrame) -> Ingested:
     return Ingested(latest_reports(good).select(*perf_raw.columns), tagged.where(F.col("quarantine_reason").isNotNull()))
 
 
-def merge_corrections(current: DataFrame, corrections: DataFrame, known_loans: DataFrame) -> Ingested:
-    """Upsert corrections into the current performance table.
+_WINNER = T.StructType([T.StructField("received_at", T.TimestampType()), T.StructField("source", T.IntegerType()),
+                        T.StructField("correction_id", T.LongType()), T.StructField("value", T.DoubleType())])
+_REPORT = T.StructType([f for f in PERFORMANCE_SCHEMA if f.name not in ("loan_id", "month", "received_at", *CORRECTED_MEASURES)])
+#: A loan-month with, per corrected measure, the source whose value holds, and the report's other columns.
+MERGED_SCHEMA = T.StructType([PERFORMANCE_SCHEMA[c] for c in ("loan_id", "month", "received_at")] + [T.StructField("report", _REPORT)]
+                             + [T.StructField(m, _WINNER) for m in CORRECTED_MEASURES])
 
-    Per loan-month the report and its corrections are ordered by received_at;
-    on equal times the report comes first, then corrections by correction_id.
-    Each corrected measure takes the value of the last source in that order
-    whose value is present.  Other columns come from the report; a loan-month
-    with only corrections is inserted with those columns NULL.  ``corrected``
-    is true when any of the four values came from a correction.  Corrections
-    of unknown loans are quarantined.
+
+def as_sources(rows: DataFrame) -> DataFrame:
+    """Reports or corrections as rows that ``latest_values`` can merge."""
+    corrections = "correction_id" in rows.columns
+    order = [F.col("received_at"), F.lit(int(corrections)).alias("source"), (F.col("correction_id") if corrections else F.lit(-1).cast("long")).alias("correction_id")]
+    return rows.select(
+        "loan_id", "month", "received_at", (F.lit(None).cast(_REPORT) if corrections else F.struct(*_REPORT.names)).alias("report"),
+        *(F.when(F.col(m).isNotNull(), F.struct(*order, F.col(m).alias("value"))).alias(m) for m in CORRECTED_MEASURES))
+
+
+def latest_values(sources: DataFrame) -> DataFrame:
+    """One row per loan-month: for each measure the last present value by arrival.
+
+    At equal times the report comes first, then corrections by correction_id.  Merging
+    rows again, or merged rows with more sources, gives the same as merging all at once.
     """
+    return sources.groupBy("loan_id", "month").agg(*(F.max(c).alias(c) for c in MERGED_SCHEMA.names[2:]))
+
+
+def corrected_reports(merged: DataFrame) -> DataFrame:
+    """The performance table with corrected values; ``corrected`` where any comes from a correction."""
+    corrected = F.greatest(*(F.coalesce(F.col(m).source == 1, F.lit(False)) for m in CORRECTED_MEASURES))
+    plain = ("loan_id", "month", "received_at")
+    value = lambda c: F.col(c) if c in plain else F.col(f"{c}.value") if c in CORRECTED_MEASURES else F.col(f"report.{c}")
+    return merged.select(*(value(c).alias(c) for c in PERFORMANCE_SCHEMA.names), corrected.alias("corrected"))
+
+
+def split_known(rows: DataFrame, known_loans: DataFrame) -> Ingested:
+    """Rows of known loans, and the others with the reason for quarantine."""
     known = known_loans.select("loan_id").distinct()
-    kept = corrections.join(known, on="loan_id", how="left_semi")
-    quarantined = corrections.join(known, on="loan_id", how="left_anti").withColumn(
-        "quarantine_reason", F.lit("unknown loan_id"))
-    other = [c for c in current.columns if c not in ("loan_id", "month", "received_at", *CORRECTED_MEASURES)]
-    reports = current.select(
-        "loan_id", "month", "received_at", F.lit(0).alias("_src"), F.lit(None).cast("long").alias("_cid"),
-        *CORRECTED_MEASURES,
-        F.struct(*other).alias("_rest"),
-    )
-    fixes = kept.select(
-        "loan_id", "month", "received_at", F.lit(1).alias("_src"), F.col("correction_id").alias("_cid"),
-        *CORRECTED_MEASURES,
-        F.lit(None).cast(reports.schema["_rest"].dataType).alias("_rest"),
-    )
-    sources = reports.unionByName(fixes)
-    order = [F.col("received_at"), F.col("_src"), F.coalesce(F.col("_cid"), F.lit(-1))]
-    aggs = [
-        F.max(F.col("received_at")).alias("received_at"),
-        F.max(F.when(F.col("_src") == 0, F.col("_rest"))).alias("_rest"),
-    ]
-    for m in CORRECTED_MEASURES:
-        aggs.append(F.max(F.when(F.col(m).isNotNull(), F.struct(*order, F.col(m).alias("v")))).alias(f"_w_{m}"))
-    merged = sources.groupBy("loan_id", "month").agg(*aggs)
-    corrected = F.lit(False)
-    for m in CORRECTED_MEASURES:
-        corrected = corrected | F.coalesce(F.col(f"_w_{m}._src") == 1, F.lit(False))
-    published = merged.select(
-        "loan_id", "month",
-        *[F.col(f"_w_{m}.v").alias(m) for m in CORRECTED_MEASURES],
-        *[F.col(f"_rest.{c}").alias(c) for c in other],
-        "received_at",
-        corrected.alias("corrected"),
-    ).select(*current.columns, "corrected")
-    return Ingested(published, quarantined)
+    orphans = rows.join(known, on="loan_id", how="left_anti").withColumn("quarantine_reason", F.lit("unknown loan_id"))
+    return Ingested(rows.join(known, on="loan_id", how="left_semi"), orphans)
 
 
 def publish(result: Ingested, out_dir: str, name: str) -> tuple[str, str]:

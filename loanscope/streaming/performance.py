@@ -1,178 +1,115 @@
 """Structured Streaming over the monthly performance feed.
 
-One stateful stream keeps every loan's current reports:
-
-* the source reads performance files as they arrive (``readStream``), turns
-  NaN into NULL and quarantines reports with a negative month, a negative
-  balance or an unknown loan (a stream-static semi join on the origination
-  loan ids);
-* ``groupBy("loan_id").applyInPandasWithState`` holds, per loan, the latest
-  report of each month (a restatement or a report that arrives months late
-  replaces the older one; a copy changes nothing).  No watermark or lateness
-  cutoff is applied, and a loan's state is bounded by its number of months;
-* each micro-batch emits the full current reports of the loans it touched,
-  and ``foreachBatch`` writes them, plus per-loan results derived with the
-  batch operators, into folders named by batch id.  A replayed batch after a
-  restart rewrites the same folders, so the output is exactly-once.
-
-The current table is the latest batch's rows of each loan.  Progress and state
-live in the checkpoint location, so a stop and restart neither loses nor
-repeats reports.
+Every micro-batch is checked like a batch delivery: reports with a negative month, a
+negative balance or an unknown loan go to a quarantine table with the reason, the others
+are upserted into one table of current reports, where the latest arrival of a loan-month
+wins.  There is no lateness cutoff.  Results per loan are kept in a table of their own and
+recomputed for the loans that a batch touches.
+
+Upserts are numbered by batch, so a batch that runs again after a stop leaves the same
+tables; progress lives in the checkpoint location.
 """
 
 from __future__ import annotations
 
-import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from loanscope.functions.columns import nans_to_nulls
-from loanscope.operators.panel import build_panel, last_present
+from loanscope.operators.panel import build_panel
 from loanscope.operators.repayment import amortization_eligible, repayment_features, with_steps
 from loanscope.sources import sinks, tables
+from loanscope.sources.bucket_table import BucketTable
 from loanscope.sources.ingest import performance_reason
 from loanscope.sources.tables import PERFORMANCE_SCHEMA
 
-_FIELDS = [f.name for f in PERFORMANCE_SCHEMA.fields]
-_STATE_SCHEMA = "reports string"
-
-
-def _merge_loan(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    current: dict[int, dict] = {}
-    if state.exists:
-        for rec in json.loads(state.get[0]):
-            current[int(rec["month"])] = rec
-    for pdf in batches:
-        if len(pdf) == 0:
-            continue
-        pdf = pdf.copy()
-        pdf["received_at"] = pdf["received_at"].map(lambda t: int(pd.Timestamp(t).value // 1000))
-        for rec in pdf.to_dict("records"):
-            rec = {k: (None if (isinstance(v, float) and v != v) else v) for k, v in rec.items()}
-            m = int(rec["month"])
-            old = current.get(m)
-            # latest arrival wins; equal arrival times are copies, ordered by content for determinism
-            if old is None or (rec["received_at"], json.dumps(rec, sort_keys=True, default=str)) > (
-                    old["received_at"], json.dumps(old, sort_keys=True, default=str)):
-                current[m] = rec
-    recs = [current[m] for m in sorted(current)]
-    state.update((json.dumps(recs, default=_plain),))
-    out = pd.DataFrame(recs, columns=_FIELDS)
-    out["received_at"] = pd.to_datetime(out["received_at"], unit="us", utc=True)
-    for c in ("month", "MonthlyReportingPeriod", "LoanAge", "RemainingMonthsToLegalMaturity"):
-        out[c] = out[c].astype("Int32")
-    out["loan_id"] = out["loan_id"].astype("int64")
-    yield out
-
-
-def _plain(v):
-    if hasattr(v, "item"):
-        return v.item()
-    return str(v)
-
-
-def performance_stream(spark: SparkSession, source_dir: str, known_loans: DataFrame | None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """The stateful stream of current loan reports (update mode: touched loans only).
-
-    With ``known_loans`` invalid and orphan reports are quarantined; without it
-    every report is kept.
-    """
-    reader = spark.readStream.schema(PERFORMANCE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(source_dir):
-        # a single-file table: watch its folder for files of that name pattern
-        reader = reader.option("basePath", os.path.dirname(source_dir))
-        source_dir = source_dir[: -len(".parquet")] + "*.parquet" if source_dir.endswith(".parquet") else source_dir
-    valid = nans_to_nulls(reader.parquet(source_dir))
-    if known_loans is not None:
-        checked = performance_reason(valid, known_loans)
-        valid = checked.where(F.col("quarantine_reason").isNull()).drop("quarantine_reason")
-    return valid.groupBy("loan_id").applyInPandasWithState(
-        _merge_loan, PERFORMANCE_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-
-
-def _batch_writer(out_dir: str, eligibility: DataFrame):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        tag = f"batch={batch_id}"
-        batch.write.mode("overwrite").parquet(os.path.join(out_dir, "reports", tag))
-        last = batch.where(F.col("CurrentActualUPB").isNotNull()).groupBy("loan_id").agg(
-            F.max_by(F.struct("month", "CurrentActualUPB"), "month").alias("_l"))
-        touched = batch.select("loan_id").distinct()
-        last = touched.join(last, on="loan_id", how="left").select(
-            "loan_id", F.col("_l.month").alias("month_last"), F.col("_l.CurrentActualUPB").alias("balance_last"))
-        last.write.mode("overwrite").parquet(os.path.join(out_dir, "last_balance", tag))
-        flags = repayment_features(with_steps(build_panel(batch)), eligibility, ["Early_Delinquency_Flag"])
-        flags.write.mode("overwrite").parquet(os.path.join(out_dir, "delinquency", tag))
-        batch.unpersist()
-    return write
+QUARANTINE_SCHEMA = StructType([*PERFORMANCE_SCHEMA, StructField("quarantine_reason", StringType())])
+LAST_BALANCE_SCHEMA = StructType([StructField("loan_id", LongType()), StructField("month_last", IntegerType()), StructField("balance_last", DoubleType())])
+DELINQUENCY_SCHEMA = StructType([StructField("loan_id", LongType()), StructField("Early_Delinquency_Flag", IntegerType())])
+
+
+def current_reports_table(spark: SparkSession, out_dir: str) -> BucketTable:
+    return BucketTable(spark, os.path.join(out_dir, "reports"), PERFORMANCE_SCHEMA)
+
 
+def quarantine_table(spark: SparkSession, out_dir: str) -> BucketTable:
+    return BucketTable(spark, os.path.join(out_dir, "quarantine"), QUARANTINE_SCHEMA)
 
-def run_performance_stream(spark: SparkSession, source_dir: str, origination: DataFrame, out_dir: str,
-                           checkpoint: str, max_files_per_trigger: int | None = None,
-                           quarantine: bool = True) -> None:
-    """Process every file available now (resuming from ``checkpoint``) and stop."""
-    known = origination.select("loan_id").distinct() if quarantine else None
-    elig = amortization_eligible(tables.dedupe_origination(origination))
-    q = (performance_stream(spark, source_dir, known, max_files_per_trigger)
-         .writeStream.foreachBatch(_batch_writer(out_dir, elig))
-         .option("checkpointLocation", checkpoint)
-         .outputMode("update")
-         .trigger(availableNow=True)
-         .start())
-    q.awaitTermination()
 
+def last_balances(reports: DataFrame) -> DataFrame:
+    """Each loan's latest month with a reported balance, and that balance."""
+    reported = F.when(F.col("CurrentActualUPB").isNotNull(), F.struct("month", "CurrentActualUPB"))
+    last = reports.groupBy("loan_id").agg(F.max(reported).alias("_l"))
+    return last.select("loan_id", F.col("_l.month").alias("month_last"), F.col("_l.CurrentActualUPB").alias("balance_last"))
 
-def _latest(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    df = spark.read.parquet(os.path.join(out_dir, name))
-    w = Window.partitionBy("loan_id")
-    return df.withColumn("_top", F.max("batch").over(w)).where(F.col("batch") == F.col("_top")).drop("_top", "batch")
 
+def delinquency_counts(origination: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Delinquency counts of reports, given the loans' product terms."""
+    eligible = amortization_eligible(tables.dedupe_origination(origination))
+    return lambda reports: repayment_features(with_steps(build_panel(reports)), eligible, ["Early_Delinquency_Flag"]).select(
+        "loan_id", F.col("Early_Delinquency_Flag").cast("int"))
 
-def current_reports_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _latest(spark, out_dir, "reports").select(*_FIELDS)
 
+def run_performance_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str, known_loans: DataFrame | None = None,
+                           result: tuple[StructType, Callable[[DataFrame], DataFrame]] | None = None,
+                           max_files_per_trigger: int | None = None) -> None:
+    """Process every file available now (resuming from ``checkpoint``) and stop.
 
-def last_balance_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _latest(spark, out_dir, "last_balance").select(
-        "loan_id", F.col("month_last").cast("int"), F.col("balance_last").cast("double"))
+    ``source`` is a file, a folder or a pattern.  With ``known_loans`` invalid and orphan
+    reports are quarantined; without it every report is kept.  ``result`` names the schema
+    and the function of a per-loan table kept in the folder ``result``.
+    """
+    current, rejected = current_reports_table(spark, out_dir), quarantine_table(spark, out_dir)
+    derived = BucketTable(spark, os.path.join(out_dir, "result"), result[0]) if result else None
 
+    def take(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        valid = batch
+        if known_loans is not None:
+            checked = performance_reason(batch, known_loans)
+            valid = checked.where("quarantine_reason is null")
+            rejected.upsert(checked.where("quarantine_reason is not null"), DataFrame.distinct, batch_id)
+        current.upsert(valid, tables.latest_reports, batch_id)
+        if derived:
+            loans = valid.select("loan_id").distinct()
+            fresh = sinks.lineage_cut(result[1](current.read().join(loans, "loan_id", "left_semi")))
+            derived.upsert(fresh, lambda rows: rows.join(loans, "loan_id", "left_anti").unionByName(fresh), batch_id)
+        batch.unpersist()
 
-def delinquency_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _latest(spark, out_dir, "delinquency").select("loan_id", F.col("Early_Delinquency_Flag").cast("int"))
+    reader = spark.readStream.schema(PERFORMANCE_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    # A stream reads folders and patterns only; a pattern of one name also finds a single file.
+    pattern = source if "*" in source else f"{source[:-1]}[{source[-1]}]"
+    query = (nans_to_nulls(reader.parquet(pattern)).writeStream.foreachBatch(take)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
 
 
-def _run(spark: SparkSession, data_dir: str, name: str, quarantine: bool) -> str:
+def _run(spark: SparkSession, data_dir: str, name: str, **options) -> str:
     base = sinks.work_dir(spark, name)
-    out_dir = os.path.join(base, "tables")
-    run_performance_stream(spark, tables.table_path(data_dir, "loan_performance"),
-                           tables.read_origination_raw(spark, data_dir), out_dir, os.path.join(base, "progress"),
-                           quarantine=quarantine)
-    return out_dir
+    run_performance_stream(spark, tables.table_path(data_dir, "loan_performance"), os.path.join(base, "tables"), os.path.join(base, "progress"), **options)
+    return os.path.join(base, "tables")
 
 
 def stream_performance_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest valid report per loan-month, maintained from the stream (invalid reports quarantined)."""
-    return current_reports_table(spark, _run(spark, data_dir, "stream_performance_latest", True))
+    known = tables.read_origination_raw(spark, data_dir).select("loan_id")
+    return current_reports_table(spark, _run(spark, data_dir, "stream_performance_latest", known_loans=known)).read()
 
 
 def stream_last_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan's latest month with a reported balance, and that balance."""
-    return last_balance_table(spark, _run(spark, data_dir, "stream_last_balance", False))
+    out = _run(spark, data_dir, "stream_last_balance", result=(LAST_BALANCE_SCHEMA, last_balances))
+    return BucketTable(spark, os.path.join(out, "result"), LAST_BALANCE_SCHEMA).read()
 
 
 def stream_delinquency_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan's delinquency count, kept current as reports (late ones included) arrive."""
-    return delinquency_table(spark, _run(spark, data_dir, "stream_delinquency_count", False))
-
-
-__all__ = ["performance_stream", "run_performance_stream", "current_reports_table", "last_balance_table",
-           "delinquency_table", "stream_performance_latest", "stream_last_balance", "stream_delinquency_count",
-           "last_present"]
+    counts = delinquency_counts(tables.read_origination_raw(spark, data_dir))
+    out = _run(spark, data_dir, "stream_delinquency_count", result=(DELINQUENCY_SCHEMA, counts))
+    return BucketTable(spark, os.path.join(out, "result"), DELINQUENCY_SCHEMA).read()
