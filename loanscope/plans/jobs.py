@@ -13,13 +13,15 @@ from __future__ import annotations
 import logging
 import os
 import random
+from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanscope.functions.columns import clip01, trim_space
 from loanscope.functions.quantiles import approx_column_quantiles, column_medians, grouped_quantiles
-from loanscope.functions.ranking import ranking_metrics
+from loanscope.functions.ranking import ordered_sums, ranking_metrics
 from loanscope.operators import cleaning
 from loanscope.operators.detectors import (
     knn_distance_from, knn_distance_scores, lof_scores, lof_scores_for_ks, mahalanobis_scores, one_class_scores,
@@ -28,11 +30,11 @@ from loanscope.operators.detectors import (
 from loanscope.operators.forest import fit_forest, forest_scores
 from loanscope.operators.neighbors import knn_join
 from loanscope.operators.panel import (
-    MONTH_WINDOWS, balance_window_stats, explode_panel, forward_fill, last_present, ltv_stats_exprs,
+    MONTH_WINDOWS, balance_window_stats, build_panel, explode_panel, forward_fill, last_present, ltv_stats_exprs,
     maturity_pressure_expr, negative_equity_exprs, pct_change_expr, slope_by_position_expr,
     with_sampled_windows,
 )
-from loanscope.operators.repayment import explode_steps
+from loanscope.operators.repayment import explode_steps, repayment_features, with_steps
 from loanscope.operators.scaling import fit_minmax, fit_pca, fit_standard, pca_variance_table
 from loanscope.operators.static_features import (
     debt_burden, debt_flags, risk_flags, static_interactions,
@@ -506,43 +508,73 @@ def lof_test_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema("Id long, target double").option("header", True).csv(path)
 
 
-def detector_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Several detectors fitted on R, ranked by valid AUPRC; a failing detector gets NULL metrics."""
-    d = LoanData(spark, data_dir)
-    valid = d.risk_vectors.where(F.col("split") == "valid").cache()
-    refs = d.reference_vectors.cache()
-
-    def pca_recon():
-        model = fit_pca(refs, "vec", RISK_COLUMNS)
-        return pca_reconstruction_scores(model, valid, 3).select("loan_id", F.col("score"))
-
-    shared: dict[str, DataFrame] = {}
-
+def built_in_detectors(refs: DataFrame, valid: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    """Detectors fitted on ``refs``; each scores ``valid`` when called (``loan_id, score``)."""
+    @cache
     def euclidean_50() -> DataFrame:
         # one search of the valid loans at k = 50 serves both the LOF and the k-NN detector
-        if "nb" not in shared:
-            shared["nb"] = sinks.lineage_cut(knn_join(valid, refs, 50, "euclidean"))
-        return shared["nb"]
+        return sinks.lineage_cut(knn_join(valid, refs, 50, "euclidean"))
 
-    detectors = {
+    return {
         "lof_k15_manhattan": lambda: lof_scores(refs, valid, 15, "manhattan").withColumnRenamed("lof_score", "score"),
         "lof_k50_euclidean": lambda: lof_scores(refs, valid, 50, "euclidean", query_neighbors=euclidean_50())
         .withColumnRenamed("lof_score", "score"),
         "knn_k50": lambda: knn_distance_from(euclidean_50()).select("loan_id", F.col("knn_score").alias("score")),
-        "pca_recon_k3": pca_recon,
+        "pca_recon_k3": lambda: pca_reconstruction_scores(fit_pca(refs, "vec", RISK_COLUMNS), valid, 3).select("loan_id", "score"),
     }
+
+
+def rank_detectors(labels: DataFrame, detectors: dict[str, Callable[[], DataFrame]], folder: str) -> DataFrame:
+    """Rank detectors by AUPRC over ``labels`` (``loan_id, target``).
+
+    Each detector is a function without arguments that returns ``loan_id, score``.  The
+    scores of those that succeed and the leaderboard are written below ``folder``; one that
+    fails is logged and keeps its row without metrics.
+    """
+    spark = labels.sparkSession
     rows = []
     for name, make in detectors.items():
         try:
-            s = make().join(valid.select("loan_id", "target"), on="loan_id", how="inner")
-            m = ranking_metrics(s, "score", "target").collect()[0]
-            rows.append((name, m["AUPRC"], m["AUROC"]))
+            path = sinks.write_parquet(make().select("loan_id", "score").join(labels, on="loan_id", how="inner"), os.path.join(folder, "scores", name))
+            scored = spark.read.parquet(path)
+            m = ranking_metrics(scored.withColumn("score", F.round("score", 9)), "score", "target").first()
+            rows.append((name, m["n"] if m else 0, m["AUPRC"] if m else None, m["AUROC"] if m else None))
         except Exception:  # a failing detector is reported, the others go on
             log.exception("detector %s failed", name)
-            rows.append((name, None, None))
-    board = spark.createDataFrame(rows, "Detector string, AUPRC double, AUROC double")
+            rows.append((name, 0, None, None))
+    board = spark.createDataFrame(rows, "Detector string, loans long, AUPRC double, AUROC double")
     w = Window.orderBy(F.col("AUPRC").desc_nulls_last(), F.col("Detector"))
-    return board.withColumn("rank", F.row_number().over(w).cast("int"))
+    board = board.withColumn("rank", F.row_number().over(w).cast("int"))
+    sinks.write_csv(board, os.path.join(folder, "leaderboard"), single_file=True)
+    return board
+
+
+def detector_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Several detectors fitted on R, ranked by valid AUPRC; a failing detector gets NULL metrics."""
+    d = LoanData(spark, data_dir)
+    valid = d.risk_vectors.where(F.col("split") == "valid").cache()
+    refs = d.reference_vectors.cache()
+    board = rank_detectors(valid.select("loan_id", "target"), built_in_detectors(refs, valid), sinks.work_dir(spark, "detector_leaderboard"))
+    refs.unpersist()
+    valid.unpersist()
+    return board.drop("loans")
+
+
+def custom_detector_leaderboard(spark: SparkSession, data_dir: str,
+                                custom: dict[str, Callable[[], DataFrame]] | None = None) -> DataFrame:
+    """The built-in detectors ranked together with the caller's (default: the three repayment scores)."""
+    d = LoanData(spark, data_dir)
+    valid = d.risk_vectors.where(F.col("split") == "valid").cache()
+    refs = d.reference_vectors.cache()
+    if custom is None:
+        scores = _scores_with_split(d)
+        scores = cleaning.apply_medians(scores, column_medians(scores.where(F.col("split") == "train"), ["amort_short_mean"]))
+        custom = {name: lambda name=name: scores.select("loan_id", F.col(name).cast("double").alias("score")) for name in REPAYMENT_SCORES}
+    labels = d.splits.where(F.col("split") == "valid").select("loan_id", "target")
+    board = rank_detectors(labels, built_in_detectors(refs, valid) | custom, sinks.work_dir(spark, "custom_detector_leaderboard"))
+    refs.unpersist()
+    valid.unpersist()
+    return board
 
 
 # ====================================================================== tuning
@@ -735,7 +767,7 @@ def pca_fusion_ensemble_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fusion_job(spark, data_dir, pca=True)
 
 
-def fusion_weight_search(spark: SparkSession, data_dir: str, trials: int = 100, seed: int = 42) -> DataFrame:
+def fusion_weight_search(spark: SparkSession, data_dir: str, trials: int = 100, seed: int = 42, pca: bool = False) -> DataFrame:
     """Seeded search of four weights in [0, 1] maximising valid AUPRC; the best weights score test.
 
     The configured weights are trial 0.  Round one draws 60 % of the trials uniformly,
@@ -743,7 +775,7 @@ def fusion_weight_search(spark: SparkSession, data_dir: str, trials: int = 100,
     weights (the trial table is a bounded parameter list) and AUPRC is grouped
     by trial.  All-zero weights score 0.
     """
-    scores, lof_name = _fusion_inputs(spark, data_dir)
+    scores, lof_name = _fusion_inputs(spark, data_dir, pca)
     dets = [*REPAYMENT_SCORES, lof_name]
     scaler = fit_minmax(scores.where(F.col("split") == "valid"), dets)
     scaled = sinks.lineage_cut(scaler.transform(scores, dets))
@@ -765,6 +797,7 @@ def fusion_weight_search(spark: SparkSession, data_dir: str, trials: int = 100,
         return [0.0 if sum(c) == 0 or res.get(i) is None else float(res[i]) for i, c in enumerate(cands)]
 
     configured = _weights(spark, data_dir)
+    configured[lof_name] = configured.get("LOF_k50", 0.0)
     first = [[configured.get(name, 0.0) for name in dets]]
     first += [[rng.random() for _ in dets] for _ in range(int(trials * 0.6) - 1)]
     for c, v in zip(first, evaluate(first)):
@@ -777,7 +810,7 @@ def fusion_weight_search(spark: SparkSession, data_dir: str, trials: int = 100,
     best_c, best_v = max(log, key=lambda t: t[1])
     weights = dict(zip(dets, best_c))
     test = fuse(scores, weights).where(F.col("split") == "test")
-    out = sinks.work_dir(spark, "fusion_weight_search")
+    out = sinks.work_dir(spark, "pca_fusion_weight_search" if pca else "fusion_weight_search")
     sinks.write_csv(test.select(F.col("loan_id").alias("Id"), F.col("clipped").alias("target")),
                     os.path.join(out, "submission"))
     rows = [(i, float(v), *[float(w) / (sum(c) or 1.0) for w in c], bool(c is best_c)) for i, (c, v) in enumerate(log)]
@@ -785,6 +818,42 @@ def fusion_weight_search(spark: SparkSession, data_dir: str, trials: int = 100,
     return spark.createDataFrame(rows, schema).orderBy(F.col("AUPRC").desc(), "trial")
 
 
+def pca_fusion_weight_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weight search with LOF run on the principal components that keep 95 % of the variance."""
+    return fusion_weight_search(spark, data_dir, pca=True)
+
+
+def review_capacity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Abnormal valid loans found by reviewing the top 1 to 100 percent by fused score."""
+    d = LoanData(spark, data_dir)
+    fused = weighted_fusion_scores(spark, data_dir).where(F.col("split") == "valid").select("loan_id", F.round("fused", 9).alias("fused"))
+    loans = fused.join(d.splits.where("target is not null").select("loan_id", "target"), on="loan_id")
+    ranked = ordered_sums(loans, [F.desc("fused"), F.asc("loan_id")], "target").persist()
+    n, abnormal = ranked.agg(F.count("*"), F.sum("target")).first()
+    steps = spark.range(1, 101).select(F.col("id").cast("int").alias("percent"), F.expr(f"(id * {n} + 99) div 100").alias("reviewed"))
+    found = ranked.select(F.col("position").alias("reviewed"), F.col("running").alias("found"), F.col("fused").alias("threshold"))
+    return steps.join(found, on="reviewed").select(
+        "percent", "reviewed", "found", (F.col("found") / F.col("reviewed")).alias("precision"),
+        F.try_divide("found", F.lit(abnormal or 0)).alias("recall"), "threshold")
+
+
+def correction_score_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repayment scores of corrected loans before and after their corrections."""
+    d = LoanData(spark, data_dir)
+    fixes = ingest.split_known(tables.read_corrections(spark, data_dir), d.origination_raw.select("loan_id")).published
+    loans = fixes.select("loan_id").distinct()
+    reports = d.current.join(loans, on="loan_id", how="left_semi")
+    merged = sinks.lineage_cut(ingest.corrected_reports(ingest.latest_values(ingest.as_sources(reports).unionByName(ingest.as_sources(fixes)))))
+
+    def scores(rows: DataFrame, when: str) -> DataFrame:
+        found = repayment_features(with_steps(build_panel(rows)), d.eligibility, ["Early_Delinquency_Flag", "amort_short_mean"])
+        return found.select("loan_id", F.col("Early_Delinquency_Flag").cast("int").alias(f"flag_{when}"), F.col("amort_short_mean").alias(f"short_mean_{when}"))
+
+    months = merged.groupBy("loan_id").agg(F.count_if("corrected").alias("corrected_months"))
+    both = months.join(scores(reports, "before"), on="loan_id", how="left").join(scores(merged.drop("corrected"), "after"), on="loan_id", how="left")
+    return both.select("loan_id", "corrected_months", "flag_before", "flag_after", "short_mean_before", "short_mean_after")
+
+
 # ====================================================================== screening
 
 def _feature_table(spark: SparkSession, data_dir: str):

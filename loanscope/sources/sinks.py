@@ -50,3 +50,8 @@ def lineage_cut(df: DataFrame, eager: bool = True) -> DataFrame:
     """Reliable checkpoint into the session's checkpoint directory (survives lost executors)."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=eager)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The rows written as a table in the shared work folder and read back: compressed, and pruned by column."""
+    return df.sparkSession.read.schema(df.schema).parquet(write_parquet(df, work_dir(df.sparkSession, name), mode="errorifexists"))

@@ -92,3 +92,40 @@ def test_lateness_does_not_depend_on_the_session_time_zone(spark, sf0001):
 def test_all_white_space_is_trimmed(spark):
     df = spark.createDataFrame([("\t9 \n",), (" a b ",), (None,)], "c string")
     assert [r[0] for r in df.select(trim_space(F.col("c"))).collect()] == ["9", "a b", None]
+
+
+def test_review_curve_counts_found_loans(spark, sf0001):
+    fused = jobs.weighted_fusion_scores(spark, sf0001).where("split = 'valid'").toPandas()
+    labels = LoanData(spark, sf0001).splits.where("target is not null").toPandas()
+    loans = fused.merge(labels[["loan_id", "target"]], on="loan_id")
+    loans["fused"] = loans["fused"].round(9)
+    loans = loans.sort_values(["fused", "loan_id"], ascending=[False, True])
+    curve = jobs.review_capacity_curve(spark, sf0001).toPandas().sort_values("percent")
+    assert list(curve["percent"]) == list(range(1, 101))
+    for r in curve.itertuples():
+        top = loans.head(-(-r.percent * len(loans) // 100))
+        assert (r.reviewed, r.found) == (len(top), top["target"].sum()) and r.threshold == pytest.approx(top["fused"].iloc[-1])
+        assert r.recall == pytest.approx(r.found / loans["target"].sum())
+
+
+def test_impact_covers_corrected_loans_and_their_reported_scores(spark, sf0001):
+    got = jobs.correction_score_impact(spark, sf0001).toPandas().set_index("loan_id")
+    data = LoanData(spark, sf0001)
+    known = {r.loan_id for r in data.splits.collect()} & {r.loan_id for r in tables.read_corrections(spark, sf0001).collect()}
+    assert set(got.index) == known and len(got) == len(known)
+    before = data.repayment.toPandas().set_index("loan_id")
+    seen = [i for i in got.index if i in before.index]
+    np.testing.assert_allclose(got.loc[seen, "flag_before"].astype(float), before.loc[seen, "Early_Delinquency_Flag"].astype(float))
+    merged = jobs.merge_performance_corrections(spark, sf0001).where("corrected").toPandas().groupby("loan_id").size()
+    assert got["corrected_months"].sum() == merged.sum()
+
+
+def test_own_detectors_join_the_leaderboard(spark, sf0001):
+    def broken():
+        raise ValueError("made up for the test")
+
+    board = jobs.custom_detector_leaderboard(spark, sf0001).toPandas().set_index("Detector")
+    assert len(board) == 7 and board["AUPRC"].notna().all()
+    other = jobs.custom_detector_leaderboard(spark, sf0001, {"broken": broken}).toPandas().set_index("Detector")
+    assert other.loc["broken", "rank"] == 5 and other.loc["broken", "loans"] == 0
+    assert other.loc["knn_k50", "AUPRC"] == board.loc["knn_k50", "AUPRC"]
