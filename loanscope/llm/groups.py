@@ -9,6 +9,8 @@ from loanscope.sources.sinks import lineage_cut
 
 #: Copies of one value are spread over so many join keys.
 SALTS = 32
+#: Half a megabyte.
+FILTER_BITS = 1 << 22
 
 
 def first_of_copies(df: DataFrame, key: str, *digest: str) -> DataFrame:
@@ -20,6 +22,21 @@ def first_of_copies(df: DataFrame, key: str, *digest: str) -> DataFrame:
     return salted.join(spread, [*digest, "_salt"], "left").select(*df.columns, F.coalesce("_copied", key).alias("_first"))
 
 
+def with_membership(df: DataFrame, key: str, members: DataFrame) -> DataFrame:
+    """Add ``_maybe``: false only where ``key`` is not in ``members`` (one column of that name).
+
+    A fixed bitmap of ``FILTER_BITS`` bits goes to every task, so rows that a join would
+    not match can stay out of its shuffle.
+    """
+    place = F.pmod(F.xxhash64(F.col(key)), F.lit(FILTER_BITS)) + 1
+    maps = members.select(place.alias("_bit")).groupBy(F.bitmap_bucket_number("_bit").alias("_bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("_bit")).alias("_map"))
+    at = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring(F.col("held._map"), F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    held = F.floor(byte / F.pow(F.lit(2), at % 8)) % 2 == 1
+    joined = df.alias("rows").join(F.broadcast(maps.alias("held")), F.bitmap_bucket_number(place) == F.col("held._bucket"), "left")
+    return joined.select(*(F.col(f"rows.`{c}`") for c in df.columns), F.coalesce(held, F.lit(False)).alias("_maybe"))
+
+
 def connected(links: DataFrame) -> DataFrame:
     """Connected groups of ``links`` (``a``, ``b``): one row per linked node with ``node`` and the smallest node ``group``.
 
