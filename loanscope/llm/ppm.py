@@ -1,8 +1,9 @@
 """Text probability by prediction by partial matching (PPM) and by word frequencies.
 
-The byte-context trie is pretrained: Spark counts byte sequences over the training texts,
-and a sequence enters the trie if it makes up at least one in ``TRIE_NODES`` of its
-order, which bounds the trie whatever the corpus holds.  A byte is coded in its longest
+The byte-context trie is pretrained: Spark counts all byte sequences of the training texts
+and deals them to tasks by the last two bytes of context, so each task holds every longer
+context that ends in them.  It gives each sequence of the corpus its probability; those of
+at least one in ``FREQUENT_SEQUENCES`` go to every task, the others are joined.  A byte is coded in its longest
 known context; where it was not seen there, an escape (estimated by the number of
 different bytes seen) leads to the next shorter context, without the bytes already
 excluded.  Word counts stay distributed: only words of at least one in
@@ -23,7 +24,9 @@ from loanscope.sources.sinks import lineage_cut
 
 #: Bytes of context.
 ORDER = 4
-TRIE_NODES = 1 << 18
+FREQUENT_SEQUENCES = 1 << 20
+#: Parts of the trie, by the last two bytes of context.
+TRIE_PARTS = 1024
 FREQUENT_WORDS = 1 << 17
 #: Different sequences a counting task holds before it hands them on.
 HELD = 1 << 21
@@ -48,11 +51,11 @@ def sequences(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return codes[inside], np.concatenate([[0], ends[:-1]]) - np.arange(len(texts)) * ORDER
 
 
-def counted(rows: DataFrame) -> DataFrame:
+def counted(rows: DataFrame, kinds: tuple[int, ...] = (0, 1)) -> DataFrame:
     """Counts of words (``kind`` 0) and byte sequences (``kind`` 1) over all rows."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {0: [], 1: []}
+        held: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {kind: [] for kind in kinds}
 
         def merged(kind: int) -> tuple[np.ndarray, np.ndarray]:
             codes, n = (np.concatenate(x) for x in zip(*held[kind]))
@@ -63,8 +66,8 @@ def counted(rows: DataFrame) -> DataFrame:
         for batch in batches:
             texts = batch["_text"].tolist()
             for start, end in slices(texts):
-                words = np.append(word_hashes(texts[start:end])[0].view(np.int64), np.full(end - start, END_WORD))
-                for kind, codes in ((0, words), (1, sequences(texts[start:end])[0])):
+                for kind in kinds:
+                    codes = sequences(texts[start:end])[0] if kind else np.append(word_hashes(texts[start:end])[0].view(np.int64), np.full(end - start, END_WORD))
                     held[kind].append(np.unique(codes, return_counts=True))
                     if sum(len(codes) for codes, _ in held[kind]) > HELD:
                         codes, n = merged(kind)
@@ -78,13 +81,27 @@ def counted(rows: DataFrame) -> DataFrame:
     return rows.mapInPandas(run, "kind int, code long, n long").groupBy("kind", "code").agg(F.sum("n").alias("n"))
 
 
-def trie_counts(counts: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Per order, from no context on: codes of the frequent sequences and their counts."""
-    suffixes = F.array(*(F.struct(F.lit(k).alias("order"), F.col("code").bitwiseAND((1 << 8 * (k + 1)) - 1).alias("code")) for k in range(ORDER + 1)))
-    sums = counts.where("kind = 1").select(F.explode(suffixes).alias("s"), "n").groupBy("s.order", "s.code").agg(F.sum("n").alias("n"))
-    total = counts.where("kind = 1").agg(F.sum("n")).first()[0] or 0
-    nodes = sums.where(F.col("n") >= total / TRIE_NODES).toPandas().sort_values(["order", "code"])
-    return [(own["code"].to_numpy(np.int64), own["n"].to_numpy(np.float64)) for own in (nodes[nodes["order"] == k] for k in range(ORDER + 1))]
+def probabilities(learned: DataFrame, others: DataFrame) -> DataFrame:
+    """Training count ``n`` and log-probability ``log`` of every sequence of either table (``code``, ``n``)."""
+    low = lambda codes, k: codes & (1 << 8 * (k + 1)) - 1
+    short = learned.groupBy(F.col("code").bitwiseAND(0xFFFF).alias("code")).agg(F.sum("n").alias("n")).toPandas()
+
+    def summed(codes: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        own, owner = np.unique(codes, return_inverse=True)
+        return own, np.bincount(owner, n, len(own))
+
+    def level(codes: np.ndarray, n: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        return summed(low(codes[n > 0], k), n[n > 0])
+
+    shortest = [level(short["code"].to_numpy(np.int64), short["n"].to_numpy(np.float64), k) for k in (0, 1)]
+
+    def run(part: pd.DataFrame) -> pd.DataFrame:
+        codes, n = summed(part["code"].to_numpy(), part["n"].to_numpy(np.float64))
+        trie = Trie(shortest + [level(codes, n, k) for k in range(2, ORDER + 1)])
+        return pd.DataFrame({"code": codes, "n": n.astype(np.int64), "log": trie.log10(codes)})
+
+    context = F.shiftright("code", 8).bitwiseAND(0xFFFF)
+    return learned.unionByName(others).groupBy(F.pmod(F.xxhash64(context), F.lit(TRIE_PARTS))).applyInPandas(run, "code long, n long, log double")
 
 
 class Trie:
@@ -148,16 +165,26 @@ def score(df: DataFrame, training: Column, key: str = "doc_id", text: str = "tex
     words = counts.where("kind = 0")
     n, different = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     frequent = words.where(F.col("n") >= max(n, 1) / FREQUENT_WORDS).toPandas().sort_values("code")
-    model = df.sparkSession.sparkContext.broadcast((trie_counts(counts), frequent["code"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64)))
+    unlearned = counted(rows.where(~F.coalesce("_training", F.lit(False))).select("_text"), (1,)).select("code", F.lit(0).cast("long").alias("n"))
+    logs = lineage_cut(probabilities(counts.where("kind = 1").select("code", "n"), unlearned))
+    total = logs.agg(F.sum("n")).first()[0] or 0
+    common = logs.where(F.col("n") >= max(total, 1) / FREQUENT_SEQUENCES).select("code", "log").toPandas().sort_values("code")
+    model = df.sparkSession.sparkContext.broadcast((common["code"].to_numpy(np.int64), common["log"].to_numpy(), frequent["code"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64)))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        levels, known, numbers = model.value
-        trie = Trie(levels)
+        sequence, chances, known, numbers = model.value
         for batch in batches:
             texts = batch["_text"].tolist()
             for start, end in slices(texts):
                 codes, starts = sequences(texts[start:end])
-                scores = np.add.reduceat(trie.log10(codes), starts)
+                place = np.minimum(np.searchsorted(sequence, codes), max(len(sequence) - 1, 0))
+                held = sequence[place] == codes if len(sequence) else np.zeros(len(codes), bool)
+                scores = np.add.reduceat(np.where(held, chances[place], 0.0) if len(sequence) else np.zeros(len(codes)), starts)
+                owner = np.repeat(np.arange(end - start), np.diff(np.append(starts, len(codes))))
+                # A sequence has five bytes; its text's number stands above them.
+                apart, times = np.unique(owner[~held] << 8 * (ORDER + 1) | codes[~held], return_counts=True)
+                bounds = np.searchsorted(apart >> 8 * (ORDER + 1), np.arange(end - start + 1))
+                apart &= (1 << 8 * (ORDER + 1)) - 1
                 hashes, first = word_hashes(texts[start:end])
                 hashes = np.insert(hashes.view(np.int64), first[1:], END_WORD)
                 first = first + np.arange(len(first))
@@ -166,15 +193,18 @@ def score(df: DataFrame, training: Column, key: str = "doc_id", text: str = "tex
                 logs = np.where(common, np.log10(numbers[at] + 1.0), 0.0) if len(known) else np.zeros(len(hashes))
                 yield pd.DataFrame({
                     "_key": batch["_key"].to_numpy()[start:end], "_words": np.diff(first), "_common": np.add.reduceat(common.astype(np.int64), first[:-1]),
-                    "_logs": np.add.reduceat(logs, first[:-1]), "score": scores,
+                    "_logs": np.add.reduceat(logs, first[:-1]), "_score": scores,
+                    "_codes": [apart[a:b] for a, b in zip(bounds[:-1], bounds[1:])], "_times": [times[a:b] for a, b in zip(bounds[:-1], bounds[1:])],
                     "_rare": [hashes[a:b][~common[a:b]] for a, b in zip(first[:-1], first[1:])]})
 
     kind = rows.schema[0].dataType.simpleString()
-    scored = rows.select("_key", "_text").mapInPandas(run, f"_key {kind}, _words long, _common long, _logs double, score double, _rare array<long>")
+    scored = rows.select("_key", "_text").mapInPandas(run, f"_key {kind}, _words long, _common long, _logs double, _score double, _codes array<long>, _times array<long>, _rare array<long>")
     scored = lineage_cut(scored.withColumn("_row", F.monotonically_increasing_id()))
     rare = scored.select("_row", F.explode("_rare").alias("code")).join(words, "code").groupBy("_row").agg(
         F.count("*").alias("_rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("_rare_logs"))
+    sequences_left = scored.select("_row", F.explode(F.arrays_zip("_codes", "_times")).alias("_s")).select("_row", F.col("_s._codes").alias("code"), F.col("_s._times").alias("_times"))
+    scores_left = sequences_left.join(logs.select("code", "log"), "code").groupBy("_row").agg(F.sum(F.col("log") * F.col("_times")).alias("_rare_score"))
     zero = lambda name: F.coalesce(F.col(name), F.lit(0))
-    return scored.join(rare, "_row", "left").select(
+    return scored.join(rare, "_row", "left").join(scores_left, "_row", "left").select(
         F.col("_key").alias(key), F.col("_words").alias("n_words"), (F.col("_common") + zero("_rare_known")).alias("n_known"), F.lit(n).cast("long").alias("train_words"),
-        (F.col("_logs") + zero("_rare_logs") - F.col("_words") * F.log10(F.lit(float(n + different + 1)))).alias("word_score"), "score")
+        (F.col("_logs") + zero("_rare_logs") - F.col("_words") * F.log10(F.lit(float(n + different + 1)))).alias("word_score"), (F.col("_score") + zero("_rare_score")).alias("score"))

@@ -37,9 +37,10 @@ def plain_model(texts):
     return chance
 
 
-@pytest.mark.parametrize("frequent_words", [1 << 17, 3])
-def test_scores_equal_plain_counting(spark, monkeypatch, frequent_words):
+@pytest.mark.parametrize("frequent_words, frequent_sequences", [(1 << 17, 1 << 20), (3, 20)])
+def test_scores_equal_plain_counting(spark, monkeypatch, frequent_words, frequent_sequences):
     monkeypatch.setattr(ppm, "FREQUENT_WORDS", frequent_words)
+    monkeypatch.setattr(ppm, "FREQUENT_SEQUENCES", frequent_sequences)
     rng = random.Random(6)
     text = lambda: " ".join("".join(rng.choices("abcé", k=rng.randint(1, 3))) for _ in range(rng.randint(0, 30)))
     texts = [text() for _ in range(60)] + [None, "", "\n ", "zebra ab ab", "AB ab"]
