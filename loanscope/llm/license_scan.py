@@ -1,9 +1,9 @@
 """Licence scan by a positional index of rare words.
 
-Each notice template is indexed by word and position.  A text looks up its rarest
-licence words (by document frequency in the corpus); postings that agree on where the
-template would begin are intersected, and the template counts only if its mandatory key
-phrase stands in its place.
+Each notice template is indexed by its rarest words (by document frequency in the corpus)
+and their positions: so many that a notice without any of them lacks too much weight.
+They propose where a template would begin; there all its words are compared, and it
+counts only if its mandatory key phrase stands in its place.
 """
 
 from __future__ import annotations
@@ -35,8 +35,8 @@ TEMPLATES = (
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "source and binary forms"),
     ("mpl-2.0", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
 )
-#: Rare words looked up per text and the share of a template's weight that must be in place.
-RARE_WORDS, LEAST_SHARE = 24, 0.75
+#: Share of a template's weight that must be in place.
+LEAST_SHARE = 0.75
 
 
 def word_rarity(df: DataFrame, text: str = "text") -> dict[bytes, float]:
@@ -58,31 +58,31 @@ def word_rarity(df: DataFrame, text: str = "text") -> dict[bytes, float]:
 
 
 class TemplateIndex:
-    """Positional postings of the templates' words."""
+    """Positional postings of the templates' rarest words."""
 
     def __init__(self, rarity: dict[bytes, float]):
         self.rarity = rarity
         self.postings: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
-        self.weights, self.phrases = [], []
+        self.notices, self.weights, self.phrases = [], [], []
         for t, (_, notice, phrase) in enumerate(TEMPLATES):
             words, key = letter_words(notice), letter_words(phrase)
+            self.notices.append(words)
             self.weights.append(sum(rarity[w] for w in words))
             self.phrases.append((next(i for i in range(len(words)) if words[i:i + len(key)] == key), key))
-            for i, word in enumerate(words):
-                self.postings[word].append((t, i))
+            left = self.weights[t]
+            for i in sorted(range(len(words)), key=lambda i: -rarity[words[i]]):
+                self.postings[words[i]].append((t, i))
+                left -= rarity[words[i]]
+                if left < (LEAST_SHARE - 1e-9) * self.weights[t]:
+                    break
 
     def matches(self, words: list[bytes]) -> dict[str, float]:
         """Labels found in a text with the best share of template weight in place."""
-        present = self.postings.keys() & set(words)
-        rare = set(sorted(present, key=lambda w: (-self.rarity[w], w))[:RARE_WORDS])
-        in_place: Counter[tuple[int, int]] = Counter()
-        for at, word in enumerate(words):
-            if word in rare:
-                for t, i in self.postings[word]:
-                    in_place[t, at - i] += self.rarity[word]
+        starts = {(t, at - i) for at, word in enumerate(words) if word in self.postings for t, i in self.postings[word]}
         found: dict[str, float] = {}
-        for (t, start), weight in in_place.items():
-            share, (i, key) = weight / self.weights[t], self.phrases[t]
+        for t, start in starts:
+            in_place = sum(self.rarity[w] for at, w in enumerate(self.notices[t], start) if 0 <= at < len(words) and words[at] == w)
+            share, (i, key) = in_place / self.weights[t], self.phrases[t]
             if share >= LEAST_SHARE and words[max(start + i, 0):start + i + len(key)] == key:
                 found[TEMPLATES[t][0]] = max(found.get(TEMPLATES[t][0], 0.0), min(share, 1.0))
         return found

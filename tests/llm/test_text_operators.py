@@ -109,3 +109,10 @@ def test_passages_without_items(spark):
     frame = spark.createDataFrame([], "item_id long, text string")
     row = passages.find_passages(documents(spark, ["a b"]), frame).first()
     assert (row.n_words, row.n_hit, row["items"]) == (2, 0, [])
+
+
+def test_all_notices_of_one_text_are_found(spark):
+    notices = "\n".join(notice for _, notice, _ in license_scan.TEMPLATES)
+    df = spark.createDataFrame([(0, notices)] + [(i, "plain words of a text under the sun") for i in range(1, 30)], "doc_id long, text string")
+    labels = {r.doc_id: set(r.labels) for r in license_scan.scan(df).collect()}
+    assert labels[0] >= {label for label, _, _ in license_scan.TEMPLATES} and not labels[1]
