@@ -11,7 +11,9 @@ down.  A pair whose documents are already connected needs no further check.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -23,8 +25,8 @@ from loanscope.llm.words import STEP, mixed, slices, word_hashes
 from loanscope.sources.sinks import lineage_cut
 
 SHINGLE = 5
-#: Bands of so many minima: a pair at similarity 0.85 shares none with a chance of 3 in 10 million.
-BANDS, BAND_ROWS = 32, 6
+#: Minima of a band, and the chance that a pair at the threshold shares no band.
+BAND_ROWS, MISSED = 6, 3e-7
 #: Low bits kept of every minimum.
 BITS = 2
 #: Documents compared with each other in one task at most.
@@ -32,9 +34,18 @@ BLOCK = 512
 #: Standard deviations by which an estimate may lie below the threshold and still be checked.
 DEVIATIONS = 5
 
-_RANDOM = np.random.default_rng(11)
-_FACTORS = _RANDOM.integers(1, 1 << 32, BANDS * BAND_ROWS, np.uint32) | np.uint32(1)
-_OFFSETS = _RANDOM.integers(0, 1 << 32, BANDS * BAND_ROWS, np.uint32)
+
+def bands_for(percent: int) -> int:
+    """Bands that a threshold needs; a multiple of four, so that bit planes fill whole bytes."""
+    shared = min(percent / 100, 0.99) ** BAND_ROWS
+    return 4 * math.ceil(math.log(MISSED) / math.log1p(-shared) / 4)
+
+
+@cache
+def hash_functions(bands: int) -> tuple[np.ndarray, np.ndarray]:
+    """Factors and offsets of one hash function per minimum."""
+    random = np.random.default_rng(11)
+    return random.integers(1, 1 << 32, bands * BAND_ROWS, np.uint32) | np.uint32(1), random.integers(0, 1 << 32, bands * BAND_ROWS, np.uint32)
 
 
 def shingle_sets(texts: list[str | None]) -> Iterator[np.ndarray]:
@@ -51,20 +62,21 @@ def shingle_sets(texts: list[str | None]) -> Iterator[np.ndarray]:
         yield np.unique(mixed(shingles))
 
 
-def signature(shingles: np.ndarray) -> tuple[np.ndarray, bytes]:
+def signature(shingles: np.ndarray, bands: int) -> tuple[np.ndarray, bytes]:
     """Band keys, and the low bits of the minima in one plane per bit."""
-    least = np.full(len(_FACTORS), 0xFFFFFFFF, np.uint32)
+    factors, offsets = hash_functions(bands)
+    least = np.full(len(factors), 0xFFFFFFFF, np.uint32)
     values = (shingles >> np.uint64(32)).astype(np.uint32)[:, None]
     for start in range(0, len(values), 2048):
-        np.minimum(least, (values[start:start + 2048] * _FACTORS + _OFFSETS).min(axis=0), out=least)
-    keys = np.arange(1, BANDS + 1, dtype=np.uint64)
-    for column in least.reshape(BANDS, BAND_ROWS).T:
+        np.minimum(least, (values[start:start + 2048] * factors + offsets).min(axis=0), out=least)
+    keys = np.arange(1, bands + 1, dtype=np.uint64)
+    for column in least.reshape(bands, BAND_ROWS).T:
         keys = mixed(keys * STEP + column)
     low = mixed(least.astype(np.uint64))  # a multiplier leaves the lowest bits of a hash too regular
     return keys.view(np.int64), b"".join(np.packbits((low >> np.uint64(b)) & np.uint64(1)).tobytes() for b in range(BITS))
 
 
-def signatures(df: DataFrame, key: str, text: str) -> DataFrame:
+def signatures(df: DataFrame, key: str, text: str, bands: int) -> DataFrame:
     """Number of shingles, a digest of the whole set, band keys and packed low bits per document."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -73,7 +85,7 @@ def signatures(df: DataFrame, key: str, text: str) -> DataFrame:
             for start, end in slices(texts):
                 rows = []
                 for shingles in shingle_sets(texts[start:end]):
-                    keys, low = signature(shingles) if len(shingles) else (None, None)
+                    keys, low = signature(shingles, bands) if len(shingles) else (None, None)
                     rows.append((len(shingles), hashlib.md5(shingles.tobytes()).digest() if len(shingles) else None, keys, low))
                 out = pd.DataFrame(rows, columns=["_size", "_digest", "_bands", "_low"])
                 out.insert(0, "_id", batch["_id"].to_numpy()[start:end])
@@ -93,12 +105,12 @@ def estimated(low: np.ndarray) -> np.ndarray:
             differ |= planes[:, None, plane, column] ^ planes[None, :, plane, column]
         equal += 8 - np.bitwise_count(differ)
     chance = 0.5 ** BITS
-    return (equal / len(_FACTORS) - chance) / (1 - chance)
+    return (equal / (8 * planes.shape[2]) - chance) / (1 - chance)
 
 
 def confirmed_links(ids: np.ndarray, texts: list[str], low: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links that connect all documents of a block which full sets put in one group."""
-    least = percent / 100 - DEVIATIONS * (percent / 100 * (1 - percent / 100) / len(_FACTORS)) ** 0.5 / (1 - 0.5 ** BITS)
+    least = percent / 100 - DEVIATIONS * (percent / 100 * (1 - percent / 100) / (8 * low.shape[1] // BITS)) ** 0.5 / (1 - 0.5 ** BITS)
     likely = np.triu(estimated(low), 1)
     a, b = np.nonzero(likely >= least)
     order = np.argsort(-likely[a, b], kind="stable")
@@ -120,7 +132,7 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", perc
     key reachable over links).  A text of fewer words is one shingle; a null or empty text
     has none and is linked with nothing.  Rows that repeat a key stay repeated.
     """
-    rows = lineage_cut(first_of_copies(lineage_cut(signatures(df, key, text)), "_id", "_digest"))
+    rows = lineage_cut(first_of_copies(lineage_cut(signatures(df, key, text, bands_for(percent))), "_id", "_digest"))
     different = rows.where("_id = _first and _size > 0").dropDuplicates(["_id"])
     bands = different.select("_id", F.explode("_bands").alias("_band"))
     hubs = bands.groupBy("_band").agg(F.min("_id").alias("_hub"), F.max("_id").alias("_last")).where("_hub < _last")
