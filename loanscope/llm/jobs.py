@@ -7,7 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanscope.llm import language_id, license_scan, line_dedup, minhash, passages, ppm, sentencepiece_bpe, url_filter, vantage_search, warc
+from loanscope.llm import (
+    language_id, license_scan, line_dedup, line_frequency, minhash, passages, ppm, ranked_search, sentencepiece_bpe, url_filter, vantage_search, warc,
+    whitening,
+)
 from loanscope.sources.sinks import work_dir
 
 
@@ -98,3 +101,18 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that repeat an earlier line of the corpus."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     return line_dedup.drop_repeated_lines(docs).select("doc_id", F.col("_dropped").alias("n_dropped"), "text")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality counts of every document, and whether it stays."""
+    return line_frequency.judge(table(spark, data_dir, "documents")).drop("left", "cleaned")
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector along the four leading components, each with variance 1."""
+    return whitening.whiten(table(spark, data_dir, "embeddings"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents closest to every benchmark item by their common terms."""
+    return ranked_search.search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
