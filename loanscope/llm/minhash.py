@@ -13,7 +13,6 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -41,7 +40,6 @@ def bands_for(percent: int) -> int:
     return 4 * math.ceil(math.log(MISSED) / math.log1p(-shared) / 4)
 
 
-@cache
 def hash_functions(bands: int) -> tuple[np.ndarray, np.ndarray]:
     """Factors and offsets of one hash function per minimum."""
     random = np.random.default_rng(11)
@@ -62,9 +60,9 @@ def shingle_sets(texts: list[str | None]) -> Iterator[np.ndarray]:
         yield np.unique(mixed(shingles))
 
 
-def signature(shingles: np.ndarray, bands: int) -> tuple[np.ndarray, bytes]:
+def signature(shingles: np.ndarray, factors: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, bytes]:
     """Band keys, and the low bits of the minima in one plane per bit."""
-    factors, offsets = hash_functions(bands)
+    bands = len(factors) // BAND_ROWS
     least = np.full(len(factors), 0xFFFFFFFF, np.uint32)
     values = (shingles >> np.uint64(32)).astype(np.uint32)[:, None]
     for start in range(0, len(values), 2048):
@@ -80,12 +78,13 @@ def signatures(df: DataFrame, key: str, text: str, bands: int) -> DataFrame:
     """Number of shingles, a digest of the whole set, band keys and packed low bits per document."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        functions = hash_functions(bands)
         for batch in batches:
             texts = batch["_text"].tolist()
             for start, end in slices(texts):
                 rows = []
                 for shingles in shingle_sets(texts[start:end]):
-                    keys, low = signature(shingles, bands) if len(shingles) else (None, None)
+                    keys, low = signature(shingles, *functions) if len(shingles) else (None, None)
                     rows.append((len(shingles), hashlib.md5(shingles.tobytes()).digest() if len(shingles) else None, keys, low))
                 out = pd.DataFrame(rows, columns=["_size", "_digest", "_bands", "_low"])
                 out.insert(0, "_id", batch["_id"].to_numpy()[start:end])

@@ -18,13 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanscope.llm.words import letter_words, slices
+from loanscope.sources.sinks import stored
 
 WINDOW = 10
 #: Item words sent to the tasks at once; a larger test set is searched in several passes.
 PASS_WORDS = 2_000_000
 
 
-def passes(items: DataFrame, most: int = PASS_WORDS) -> Iterator[list[tuple[object, list[bytes]]]]:
+def passes(items: DataFrame, most: int) -> Iterator[list[tuple[object, list[bytes]]]]:
     """Items with their words, in portions of about ``most`` words."""
     portion, held = [], 0
     for item, text in items.toLocalIterator():
@@ -113,6 +114,11 @@ def find_passages(df: DataFrame, items: DataFrame, key: str = "doc_id", text: st
     searched in several passes whose results are joined per row.
     """
     source = df.select(F.col(key), F.col(text).alias("_text"))
+    several = (items.agg(F.sum(F.length(item_text))).first()[0] or 0) >= PASS_WORDS
+    if several:  # a row's own id joins its results; rows may repeat a key
+        source = stored(source.withColumn("_row", F.monotonically_increasing_id()), "passage_texts")
+    else:
+        source = source.withColumn("_row", F.lit(0).cast("long"))
     items = items.select(F.col(item_key).alias("_item"), F.col(item_text).alias("_text"))
     kinds = source.schema[0].dataType.simpleString(), items.schema[0].dataType.simpleString()
 
@@ -126,16 +132,17 @@ def find_passages(df: DataFrame, items: DataFrame, key: str = "doc_id", text: st
                     out = pd.DataFrame(rows, columns=["n_words", "stretches", "items"])
                     out["stretches"] = [[{"start": s, "length": n} for s, n in x] for x in out["stretches"]]
                     out.insert(0, key, keys[start:end])
+                    out.insert(0, "_row", batch["_row"].to_numpy()[start:end])
                     yield out
 
-        return source.mapInPandas(run, f"`{key}` {kinds[0]}, n_words long, stretches array<struct<start: long, length: long>>, items array<{kinds[1]}>")
+        return source.mapInPandas(run, f"_row long, `{key}` {kinds[0]}, n_words long, stretches array<struct<start: long, length: long>>, items array<{kinds[1]}>")
 
-    portions = [searched(p) for p in passes(items)] or [searched([])]
+    portions = [searched(p) for p in passes(items, PASS_WORDS)] or [searched([])]
     found = portions[0]
     if len(portions) > 1:
         for more in portions[1:]:
             found = found.unionByName(more)
-        found = found.groupBy(key, "n_words").agg(F.flatten(F.collect_list("stretches")).alias("stretches"),
+        found = found.groupBy("_row", key, "n_words").agg(F.flatten(F.collect_list("stretches")).alias("stretches"),
                                                   F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
     hit = F.size(F.array_distinct(F.flatten(F.transform("stretches", lambda s: F.sequence(s.start, s.start + s.length - 1)))))
     simple = F.aggregate("stretches", F.lit(0).cast("long"), lambda n, s: n + s.length)

@@ -1,9 +1,14 @@
 """Near-duplicate groups against all pairs of full shingle sets, and connected groups against a plain search."""
 
+import os
 import random
 import re
+import subprocess
+import sys
+import tempfile
 
 import pytest
+from pyspark import cloudpickle
 
 from loanscope.llm import groups, minhash
 
@@ -60,3 +65,10 @@ def test_connected_groups_of_chains_stars_and_copies(spark):
     expected = plain_groups({n for a, b in links for n in (a, b) if a != b}, [x for x in links if x[0] != x[1]])
     got = groups.connected(spark.createDataFrame(links, "a long, b long")).collect()
     assert len(got) == len(expected) and {r.node: r.group for r in got} == expected
+
+
+def test_task_functions_need_no_installed_package():
+    # A function that is pickled by name would ask the workers for the package.
+    code = "import pickle, sys; f = pickle.loads(sys.stdin.buffer.read()); assert 'loanscope' not in sys.modules; assert len(f(4)[0]) == 24"
+    pickled = cloudpickle.dumps(lambda bands: minhash.hash_functions(bands))
+    subprocess.run([sys.executable, "-c", code], input=pickled, check=True, cwd=tempfile.gettempdir(), env={**os.environ, "PYTHONPATH": ""})

@@ -105,6 +105,15 @@ def test_passages_equal_a_plain_search(spark, monkeypatch, pass_words):
         assert (row.n_words, row.n_hit, set(row["items"])) == plain_passages(texts[row.doc_id], items, 5)
 
 
+@pytest.mark.parametrize("pass_words", [10_000, 3])
+def test_rows_that_repeat_a_key_keep_their_own_passages(spark, monkeypatch, pass_words):
+    monkeypatch.setattr(passages, "PASS_WORDS", pass_words)
+    df = spark.createDataFrame([(1, "a b c d"), (1, "d c b a"), (None, "e f g h"), (None, "h g f e")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "a b c d"), (2, "e f g h")], "item_id long, text string")
+    got = passages.find_passages(df, items, window=4).collect()
+    assert sorted((str(r.doc_id), r.n_hit) for r in got) == [("1", 0), ("1", 4), ("None", 0), ("None", 4)]
+
+
 def test_passages_without_items(spark):
     frame = spark.createDataFrame([], "item_id long, text string")
     row = passages.find_passages(documents(spark, ["a b"]), frame).first()
