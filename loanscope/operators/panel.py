@@ -12,6 +12,8 @@ Spark windows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -178,12 +180,15 @@ def maturity_pressure_expr(upb: str = "CurrentActualUPB", rem: str = "RemainingM
     return f"{last_present(upb)} / (abs({last_present(rem)}) + 1)"
 
 
-def series_features(panel: DataFrame) -> DataFrame:
-    """All panel-only series features per loan (T5, T6, T8, T9, T10 and the last values)."""
-    p = with_sampled_windows(forward_fill(panel, "CurrentActualUPB", "_filled"), "_filled")
+def series_features(panel: DataFrame, measures: Sequence[str] = ("CurrentActualUPB",), keep: Sequence[str] = ()) -> DataFrame:
+    """All panel-only series features per loan, with window statistics of ``measures`` and the columns ``keep``."""
+    p, windows = panel, []
+    for measure in measures:
+        p = with_sampled_windows(forward_fill(p, measure, "_filled"), "_filled")
+        stats = {n: e for w in MONTH_WINDOWS for n, e in window_stats_exprs(f"{w}_values", f"{measure}_{w}").items()}
+        p = p.withColumns({n: F.expr(e).cast("double") for n, e in stats.items()})
+        windows += stats
     exprs: dict[str, str] = {}
-    for w in MONTH_WINDOWS:
-        exprs.update(window_stats_exprs(f"{w}_values", f"CurrentActualUPB_{w}"))
     exprs.update(ltv_stats_exprs())
     exprs.update(negative_equity_exprs())
     exprs["EstimatedLTV_last_val"] = last_present("EstimatedLTV")
@@ -193,4 +198,4 @@ def series_features(panel: DataFrame) -> DataFrame:
     for n, e in exprs.items():
         c = F.expr(e)
         cols.append((c.cast("int") if n in ("Negative_Equity_Flag", "Ever_Negative_Equity") else c.cast("double")).alias(n))
-    return p.select("loan_id", *cols)
+    return p.select("loan_id", *keep, *windows, *cols)

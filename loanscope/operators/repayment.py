@@ -18,6 +18,8 @@ loans unknown to the origination table get 0 for every feature.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -86,6 +88,20 @@ def with_steps(panel: DataFrame, ib: str = "InterestBearingUPB", rate: str = "Cu
     return panel.withColumn("steps", F.expr(_steps_expr(ib, rate, rem)))
 
 
+def with_original_terms(panel: DataFrame, loans: DataFrame) -> DataFrame:
+    """The panel with rate and remaining term derived from the origination row.
+
+    For tapes that report balances only: every month has the original rate, and the original
+    term less the month.  Loans without such a row have neither.
+    """
+    terms = loans.select("loan_id", F.col("OriginalInterestRate").cast("double").alias("_rate"), F.col("OriginalLoanTerm").cast("double").alias("_term"))
+    months = F.sequence(F.lit(0), F.col("T") - 1)
+    return panel.join(terms, on="loan_id", how="left").withColumns({
+        "CurrentInterestRate": F.transform(months, lambda m: F.col("_rate")),
+        "RemainingMonthsToLegalMaturity": F.transform(months, lambda m: F.col("_term") - m),
+    }).drop("_rate", "_term")
+
+
 def explode_steps(panel_with_steps: DataFrame) -> DataFrame:
     """Long view ``(loan_id, t, E, O, S)``."""
     return panel_with_steps.select("loan_id", F.explode("steps").alias("_s")).select(
@@ -139,8 +155,8 @@ def repayment_exprs(steps: str = "steps", recent: int = RECENT_STEPS) -> dict[st
 
 
 def repayment_features(panel_with_steps: DataFrame, eligibility: DataFrame,
-                       names: list[str] | None = None) -> DataFrame:
-    """Per loan with reports: the repayment features, 0 for ineligible or unknown loans.
+                       names: list[str] | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Per loan with reports: the columns ``keep`` and the repayment features, 0 for ineligible or unknown loans.
 
     ``eligibility`` is ``(loan_id, eligible)``; both inputs are keyed by loan_id, so
     the join co-partitions with the panel's grouping.
@@ -150,7 +166,7 @@ def repayment_features(panel_with_steps: DataFrame, eligibility: DataFrame,
     names = list(names or REPAYMENT_FEATURES)
     joined = panel_with_steps.join(eligibility.select("loan_id", "eligible"), on="loan_id", how="left")
     base = joined.select(
-        "loan_id",
+        "loan_id", *keep,
         F.coalesce(F.col("eligible"), F.lit(0)).alias("_elig"),
         *[F.expr(e).alias(n) for n, e in exprs.items() if n != "Shortfall_Volatility"],
     )
@@ -163,4 +179,4 @@ def repayment_features(panel_with_steps: DataFrame, eligibility: DataFrame,
     for n in names:
         masked = F.when(F.col("_elig") == 1, F.col(n)).otherwise(F.lit(0))
         out.append((masked.cast("int") if n in INT_FEATURES else masked.cast("double")).alias(n))
-    return base.select("loan_id", *out)
+    return base.select("loan_id", *keep, *out)

@@ -53,10 +53,12 @@ def fit_standard(train: DataFrame, cols: Sequence[str]) -> ColumnScaler:
     """Mean and population standard deviation of each column."""
     aggs = []
     for c in cols:
-        aggs += [F.avg(c).alias(f"m_{c}"), F.stddev_pop(c).alias(f"s_{c}")]
+        aggs += [F.avg(c).alias(f"m_{c}"), F.stddev_pop(c).alias(f"s_{c}"), F.min(c).alias(f"lo_{c}"), F.max(c).alias(f"hi_{c}")]
     r = train.agg(*aggs).collect()[0]
-    center = {c: (r[f"m_{c}"] or 0.0) for c in cols}
-    scale = {c: (1.0 if not r[f"s_{c}"] else r[f"s_{c}"]) for c in cols}
+    # The mean of equal values can be off by rounding, so a constant column is told by its range.
+    flat = {c for c in cols if r[f"lo_{c}"] == r[f"hi_{c}"]}
+    center = {c: ((r[f"lo_{c}"] if c in flat else r[f"m_{c}"]) or 0.0) for c in cols}
+    scale = {c: (1.0 if c in flat or not r[f"s_{c}"] else r[f"s_{c}"]) for c in cols}
     return ColumnScaler(center, scale)
 
 
