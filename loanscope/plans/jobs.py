@@ -749,7 +749,9 @@ def _fusion_job(spark: SparkSession, data_dir: str, pca: bool) -> DataFrame:
     sinks.write_csv(fused.where(F.col("split") == "test").select(F.col("loan_id").alias("Id"),
                                                                   F.col("clipped").alias("target")),
                     os.path.join(out, "submission"))
-    report = [("AUPRC", m["AUPRC"]), ("AUROC", m["AUROC"])] + [(f"Weight_{k}", v) for k, v in weights.items()]
+    used = {k: v for k, v in weights.items() if k in scores.columns}
+    total = sum(used.values())
+    report = [("AUPRC", m["AUPRC"]), ("AUROC", m["AUROC"])] + [(f"Weight_{k}", v / total) for k, v in used.items()]
     long = spark.createDataFrame(report, "Metric string, Value double")
     sinks.write_csv(long, os.path.join(out, "metrics"), single_file=True)
     # the same figures as one wide row: AUPRC, AUROC, Weight_<detector>...

@@ -21,8 +21,9 @@ BUCKETS = 64
 class BucketTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str = "loan_id", buckets: int = BUCKETS):
         self.spark, self.path, self.schema, self.key, self.buckets = spark, path, schema, key, buckets
-        # Makes the folder of a new table and adds nothing to one that is there.
-        spark.createDataFrame([], schema).write.mode("append").parquet(path)
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+            spark.createDataFrame([], schema).write.mode("append").parquet(path)
 
     def _rows(self, before: int | None = None) -> DataFrame:
         layout = StructType([*self.schema, StructField("_bucket", IntegerType()), StructField("_version", StringType())])

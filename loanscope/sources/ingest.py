@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,38 +75,46 @@ def ingest_performance(perf_raw: DataFrame, known_loans: DataFrame) -> Ingested:
     return Ingested(latest_reports(good).select(*perf_raw.columns), tagged.where(F.col("quarantine_reason").isNotNull()))
 
 
-_WINNER = T.StructType([T.StructField("received_at", T.TimestampType()), T.StructField("source", T.IntegerType()),
-                        T.StructField("correction_id", T.LongType()), T.StructField("value", T.DoubleType())])
-_REPORT = T.StructType([f for f in PERFORMANCE_SCHEMA if f.name not in ("loan_id", "month", "received_at", *CORRECTED_MEASURES)])
-#: A loan-month with, per corrected measure, the source whose value holds, and the report's other columns.
+_CORRECTION = T.StructType([T.StructField("received_at", T.TimestampType()), T.StructField("correction_id", T.LongType()), T.StructField("value", T.DoubleType())])
+# Arrival comes first, so the largest report is the latest.
+_REPORT = T.StructType([PERFORMANCE_SCHEMA["received_at"], *(f for f in PERFORMANCE_SCHEMA if f.name not in ("loan_id", "month", "received_at"))])
+#: A loan-month with its latest report and, per corrected measure, the latest correction that gives a value.
 MERGED_SCHEMA = T.StructType([PERFORMANCE_SCHEMA[c] for c in ("loan_id", "month", "received_at")] + [T.StructField("report", _REPORT)]
-                             + [T.StructField(m, _WINNER) for m in CORRECTED_MEASURES])
+                             + [T.StructField(m, _CORRECTION) for m in CORRECTED_MEASURES])
 
 
 def as_sources(rows: DataFrame) -> DataFrame:
     """Reports or corrections as rows that ``latest_values`` can merge."""
     corrections = "correction_id" in rows.columns
-    order = [F.col("received_at"), F.lit(int(corrections)).alias("source"), (F.col("correction_id") if corrections else F.lit(-1).cast("long")).alias("correction_id")]
-    return rows.select(
-        "loan_id", "month", "received_at", (F.lit(None).cast(_REPORT) if corrections else F.struct(*_REPORT.names)).alias("report"),
-        *(F.when(F.col(m).isNotNull(), F.struct(*order, F.col(m).alias("value"))).alias(m) for m in CORRECTED_MEASURES))
+    given = lambda m: F.when(F.col(m).isNotNull(), F.struct("received_at", "correction_id", F.col(m).alias("value"))) if corrections else F.lit(None).cast(_CORRECTION)
+    return rows.select("loan_id", "month", "received_at", (F.lit(None).cast(_REPORT) if corrections else F.struct(*_REPORT.names)).alias("report"),
+                       *(given(m).alias(m) for m in CORRECTED_MEASURES))
 
 
 def latest_values(sources: DataFrame) -> DataFrame:
-    """One row per loan-month: for each measure the last present value by arrival.
+    """One row per loan-month: the latest report as a whole, and per measure the latest correction.
 
-    At equal times the report comes first, then corrections by correction_id.  Merging
-    rows again, or merged rows with more sources, gives the same as merging all at once.
+    Merging rows again, or merged rows with more sources, gives the same as merging all at
+    once; nothing of a replaced report remains.
     """
     return sources.groupBy("loan_id", "month").agg(*(F.max(c).alias(c) for c in MERGED_SCHEMA.names[2:]))
 
 
 def corrected_reports(merged: DataFrame) -> DataFrame:
-    """The performance table with corrected values; ``corrected`` where any comes from a correction."""
-    corrected = F.greatest(*(F.coalesce(F.col(m).source == 1, F.lit(False)) for m in CORRECTED_MEASURES))
-    plain = ("loan_id", "month", "received_at")
-    value = lambda c: F.col(c) if c in plain else F.col(f"{c}.value") if c in CORRECTED_MEASURES else F.col(f"report.{c}")
-    return merged.select(*(value(c).alias(c) for c in PERFORMANCE_SCHEMA.names), corrected.alias("corrected"))
+    """The performance table with corrected values; ``corrected`` where any comes from a correction.
+
+    A correction holds if it arrived with the report or later, or if the report has no value.
+    """
+    def holds(m: str) -> Column:
+        late = F.coalesce(F.col(f"{m}.received_at") >= F.col("report.received_at"), F.lit(True))
+        return F.col(m).isNotNull() & (late | F.col(f"report.{m}").isNull())
+
+    def value(c: str) -> Column:
+        if c in ("loan_id", "month", "received_at"):
+            return F.col(c)
+        return F.when(holds(c), F.col(f"{c}.value")).otherwise(F.col(f"report.{c}")) if c in CORRECTED_MEASURES else F.col(f"report.{c}")
+
+    return merged.select(*(value(c).alias(c) for c in PERFORMANCE_SCHEMA.names), F.greatest(*map(holds, CORRECTED_MEASURES)).alias("corrected"))
 
 
 def split_known(rows: DataFrame, known_loans: DataFrame) -> Ingested:
