@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from loanscope.operators import cleaning
 from loanscope.operators.panel import build_panel, series_features
-from loanscope.operators.repayment import amortization_eligible, repayment_features, with_steps
+from loanscope.operators.repayment import amortization_eligible, repayment_features, with_original_terms, with_steps
 from loanscope.operators.scaling import ColumnScaler, fit_robust
 from loanscope.sources import tables
+from loanscope.sources.sinks import stored
+from loanscope.sources.wide import monthly_columns, panel_from_wide
 
 # The six origination risk columns that make up the detectors' vector.
 RISK_COLUMNS = ["CreditScore", "OriginalDTI", "OriginalLTV", "OriginalCLTV", "OriginalInterestRate", "OriginalUPB"]
@@ -137,3 +139,35 @@ class LoanData:
     def reference_vectors(self) -> DataFrame:
         """R: scaled vectors of normal training loans."""
         return cleaning.normal_only(self.risk_vectors)
+
+
+class WideLoanData(LoanData):
+    """The same views of a wide table (``sources.wide.read_wide_loans``): one row per loan, months as columns.
+
+    Origination columns that the table lacks are NULL.  Without monthly interest rates or
+    remaining terms, the schedule follows the original rate and term.  A loan has as many
+    months as the table.  Views of single reports (``current``) need the long tables.
+    The table is written to the work folder once, as text files would be parsed for every view.
+    """
+
+    def __init__(self, wide: DataFrame):
+        super().__init__(wide.sparkSession, "")
+        self.wide = stored(wide.dropDuplicates(["loan_id"]), "wide_loans")
+
+    @cached_property
+    def origination_raw(self) -> DataFrame:
+        return self.wide.select(*((F.col(f.name) if f.name in self.wide.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                                  for f in tables.ORIGINATION_SCHEMA))
+
+    @cached_property
+    def performance_raw(self) -> DataFrame:
+        raise AttributeError("a wide table holds no single reports")
+
+    @cached_property
+    def panel(self) -> DataFrame:
+        return panel_from_wide(self.wide, tables.PANEL_MEASURES)
+
+    @cached_property
+    def steps(self) -> DataFrame:
+        scheduled = {"CurrentInterestRate", "RemainingMonthsToLegalMaturity"} <= monthly_columns(self.wide.columns).keys()
+        return with_steps(self.panel if scheduled else with_original_terms(self.panel, self.loans_with(["OriginalInterestRate", "OriginalLoanTerm"])))

@@ -5,11 +5,15 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from loanscope.plans.loan_data import LoanData
+from loanscope.plans.features import FEATURE_NAMES, build_features
+from loanscope.plans.loan_data import LoanData, WideLoanData
 from loanscope.sources.tables import PANEL_MEASURES
-from loanscope.sources.wide import monthly_columns, panel_from_wide, read_wide_loans, wide_from_panel
+from loanscope.sources.wide import ingest_wide_loans, monthly_columns, panel_from_wide, read_wide_loans, wide_from_panel
+
+from .frames import compare
 
 
 def test_monthly_columns_order_months_as_numbers():
@@ -39,3 +43,47 @@ def test_wide_csv_round_trip_equals_long_panel(spark, sf0001):
         assert g["T"] == t_max and g["n_reported"] == w["n_reported"]
         for m in PANEL_MEASURES:
             assert g[m] == list(w[m]) + [None] * (t_max - w["T"]), (loan, m)
+
+
+def test_three_wide_files_give_the_features_of_the_long_tables(spark, sf0001, tmp_path):
+    source = LoanData(spark, sf0001)
+    months = source.panel.groupBy("T").count().orderBy(F.desc("count")).first()["T"]
+    full = source.panel.where(F.col("T") == months).select("loan_id")     # a wide table has the same months for all loans
+    for name in ("loan_origination", "loan_performance"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").join(full, "loan_id", "left_semi").write.parquet(str(tmp_path / f"{name}.parquet"))
+    data = LoanData(spark, str(tmp_path))
+    wide = data.loans.join(wide_from_panel(data.panel, PANEL_MEASURES, months), "loan_id").withColumnRenamed("loan_id", "Id")
+    paths = {split: str(tmp_path / split) for split in ("train", "valid", "test")}
+    for split, path in paths.items():
+        part = wide.where(F.col("split") == split).drop("split", *(["target"] if split == "test" else []))
+        part.write.option("header", True).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
+    features, model = build_features(WideLoanData(read_wide_loans(spark, paths)))
+    assert model.names == FEATURE_NAMES
+    expected = build_features(data)[0].toPandas()
+    assert len(expected) > 20
+    assert not compare(features.toPandas(), expected, ["loan_id"], rel=1e-9, abs_=1e-9)
+
+
+def test_broken_lines_are_kept_with_a_reason(spark, tmp_path):
+    # made-up lines, most of them broken on purpose
+    (tmp_path / "train.csv").write_text(
+        "index,target,CreditScore,Channel,0_InterestBearingUPB,1_InterestBearingUPB\n"
+        "1,0,720.0,R,1000,990\n2,1,,B,500,\n3,0,many,R,1,1\n4,0,700\n,0,700,R,1,1\n6,7,700,R,1,1\n7,0,700,R,1,1,1\n")
+    (tmp_path / "test.csv").write_text("index,CreditScore,0_InterestBearingUPB\n9,650,10\n")
+    found = ingest_wide_loans(spark, {"train": str(tmp_path / "train.csv"), "test": str(tmp_path / "test.csv")})
+    rows = {r["loan_id"]: r for r in found.published.collect()}
+    assert sorted(rows) == [1, 2, 9]
+    assert (rows[1]["CreditScore"], rows[2]["CreditScore"], rows[9]["target"], rows[9]["Channel"]) == (720.0, None, None, None)
+    assert found.published.select("loan_id").count() == 3
+    assert sorted((r["line"], r["quarantine_reason"]) for r in found.quarantined.collect()) == [
+        (",0,700,R,1,1", "no key"), ("3,0,many,R,1,1", "no number: CreditScore"), ("4,0,700", "wrong number of values"),
+        ("6,7,700,R,1,1", "target not null, 0 or 1"), ("7,0,700,R,1,1,1", "wrong number of values")]
+
+
+def test_schedule_follows_the_original_terms_without_monthly_ones(spark):
+    wide = spark.createDataFrame(
+        [(1, "train", 0, "FRM", 6.0, 360, 1000.0, 1000.0, 900.0)],
+        "loan_id long, split string, target int, ProductType string, OriginalInterestRate double, OriginalLoanTerm int, "
+        "`0_InterestBearingUPB` double, `1_InterestBearingUPB` double, `2_InterestBearingUPB` double")
+    row = WideLoanData(wide).repayment.collect()[0]
+    assert row["amort_short_mean"] == pytest.approx(0.5) and row["Early_Delinquency_Flag"] == 1     # nothing paid in the first month, all in the second
