@@ -27,7 +27,7 @@ from loanscope.operators.detectors import (
     knn_distance_from, knn_distance_scores, lof_scores, lof_scores_for_ks, mahalanobis_scores, one_class_scores,
     pca_reconstruction_scores,
 )
-from loanscope.operators.forest import fit_forest, forest_scores
+from loanscope.operators.forest import fit_forest, forest_scores, grow_forest, step_functions, step_scores
 from loanscope.operators.neighbors import knn_join
 from loanscope.operators.panel import (
     MONTH_WINDOWS, balance_window_stats, build_panel, explode_panel, forward_fill, last_present, ltv_stats_exprs,
@@ -875,8 +875,8 @@ def screen_features(spark: SparkSession, data_dir: str, n_trees: int = 200, seed
     long = feats.select("split", "loan_id", "target", F.explode(F.array(*[
         F.struct(F.lit(n).alias("Feature"), F.lit(i).alias("Index"), F.array(F.col(n)).alias("vec"))
         for i, n in enumerate(names)])).alias("_f")).select("split", "loan_id", "target", "_f.*")
-    nodes = fit_forest(cleaning.normal_only(long), n_trees=n_trees, seed=seed, vec="vec", group="Feature")
-    scored = forest_scores(nodes, long.where(F.col("split") == "valid"), vec="vec", group="Feature")
+    steps = step_functions(grow_forest(cleaning.normal_only(long), n_trees=n_trees, seed=seed, vec="vec", group="Feature"))
+    scored = step_scores(steps, long.where(F.col("split") == "valid").withColumn("value", F.col("vec")[0]), "value", "Feature")
     m = ranking_metrics(scored, "score", "target", by=["Feature"])
     idx = spark.createDataFrame([(n, i) for i, n in enumerate(names)], "Feature string, Index int")
     return idx.join(m.select("Feature", "AUPRC", "AUROC"), on="Feature", how="left").orderBy(

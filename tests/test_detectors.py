@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanscope.operators.detectors import mahalanobis_scores, one_class_scores
-from loanscope.operators.forest import average_path, fit_forest, forest_scores
+from loanscope.operators.forest import average_path, fit_forest, forest_scores, grow_forest, step_functions, step_scores
 from loanscope.plans import jobs
 from loanscope.plans.loan_data import RISK_COLUMNS
 
@@ -180,3 +180,16 @@ def test_robust_distance_resists_a_cluster_in_training(spark):
     refs = spark.createDataFrame([(i, [float(v) for v in r]) for i, r in enumerate(x)], "loan_id long, vec array<double>")
     got = mahalanobis_scores(refs, refs, 3).toPandas().sort_values("loan_id")["score"].to_numpy()
     assert got[800:].min() > np.quantile(got[:800], 0.99)
+
+
+def test_step_functions_score_like_the_trees(spark):
+    rng = np.random.default_rng(8)
+    values = {"smooth": rng.normal(size=400), "few": rng.integers(0, 4, 400).astype(float), "flat": np.ones(400)}
+    rows = [(i, name, [float(v)]) for name, column in values.items() for i, v in enumerate(column)]
+    train = spark.createDataFrame(rows, "loan_id long, name string, vec array<double>")
+    queries = train.unionByName(spark.createDataFrame([(1000, "smooth", [-50.0]), (1001, "few", [9.0]), (1002, "new", [0.0])], train.schema)).withColumn("value", F.col("vec")[0])
+    settings = dict(n_trees=20, max_samples=64, seed=3, group="name")
+    by_trees = forest_scores(fit_forest(train, **settings), queries, group="name", out="by_trees")
+    both = step_scores(step_functions(grow_forest(train, **settings)), by_trees, "value", "name").toPandas()
+    np.testing.assert_allclose(both["score"], both["by_trees"], rtol=1e-9, atol=1e-12)
+    assert both[both["name"] == "new"]["score"].isna().all() and both["score"].notna().sum() == 1202
