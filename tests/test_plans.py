@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from loanscope.plans import jobs
 
 
@@ -42,3 +44,10 @@ def test_series_features_shuffle_once_per_input(spark, sf001):
 def test_scaled_and_flagged_loans_read_few_columns(spark, sf001):
     for job in (jobs.robust_scale, jobs.risk_flags_job, jobs.numeric_sentinels):
         assert all(schema.count(":") <= 10 for schema in _read_schemas(job(spark, sf001)))
+
+
+@pytest.mark.parametrize("job", [jobs.balance_pct_change, jobs.forward_fill_balance])
+def test_series_are_computed_once_per_loan(spark, sf0001, job):
+    """No filter repeats the expression of the array that is exploded."""
+    plan = job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line and "transform(" in line]
