@@ -46,7 +46,7 @@ def test_scaled_and_flagged_loans_read_few_columns(spark, sf001):
         assert all(schema.count(":") <= 10 for schema in _read_schemas(job(spark, sf001)))
 
 
-@pytest.mark.parametrize("job", [jobs.balance_pct_change, jobs.forward_fill_balance, jobs.expected_principal])
+@pytest.mark.parametrize("job", [jobs.balance_pct_change, jobs.forward_fill_balance, jobs.expected_principal, jobs.shortfall_series])
 def test_series_are_computed_once_per_loan(spark, sf0001, job):
     """No filter repeats the expression of the array that is exploded."""
     plan = job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
