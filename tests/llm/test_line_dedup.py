@@ -1,5 +1,6 @@
 """Repeated lines: runs that edited copies share, and what stays of small corpora."""
 
+import itertools
 import random
 
 import pytest
@@ -53,6 +54,19 @@ def test_lines_left_equal_those_of_all_pairs(spark):
     assert got == set(group)
 
 
+@pytest.mark.parametrize("common", [4, 64])
+def test_copies_are_found_among_many_lines_with_the_same_runs(spark, monkeypatch, common):
+    # Every line is a choice of one phrase from each set, so no run of words belongs to one line and its copy alone.
+    monkeypatch.setattr(line_dedup, "COMMON", common, raising=False)
+    rng = random.Random(3)
+    phrases = [[" ".join("".join(rng.choices("abcdefghijk", k=6)) for _ in range(4)) for _ in range(4)] for _ in range(4)]
+    lines = [" ".join(chosen) for chosen in itertools.product(*phrases)]
+    copies = [line[:at] + "z" + line[at + 1:] for line in lines for at in [7 * rng.randrange(16) + 2]]
+    df = spark.createDataFrame(list(enumerate(lines + copies)), "doc_id long, text string")
+    dropped = {r.doc_id for r in line_dedup.drop_repeated_lines(df).where("_dropped = 1").collect()}
+    assert dropped <= set(range(256, 512)) and len(dropped) >= 250
+
+
 def test_lines_that_give_other_numbers_stay(spark):
     # Made up for the test.
     line = "revenue of the northern branch in {} was {} million and the board was content with the result of the year"
