@@ -129,3 +129,16 @@ def test_own_detectors_join_the_leaderboard(spark, sf0001):
     other = jobs.custom_detector_leaderboard(spark, sf0001, {"broken": broken}).toPandas().set_index("Detector")
     assert other.loc["broken", "rank"] == 5 and other.loc["broken", "loans"] == 0
     assert other.loc["knn_k50", "AUPRC"] == board.loc["knn_k50", "AUPRC"]
+
+
+def test_repayment_scores_are_computed_once_for_their_detectors(spark, sf0001, monkeypatch):
+    computed, scores = spark.sparkContext.accumulator(0), jobs._scores_with_split
+
+    def counted(value):
+        computed.add(1)
+        return value
+
+    monkeypatch.setattr(jobs, "_scores_with_split", lambda data: scores(data).withColumn("amort_short_mean", F.udf(counted, "double")("amort_short_mean")))
+    monkeypatch.setattr(jobs, "built_in_detectors", lambda refs, valid: {})
+    assert jobs.custom_detector_leaderboard(spark, sf0001).count() == 3
+    assert computed.value == LoanData(spark, sf0001).repayment.count()
