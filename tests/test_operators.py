@@ -12,10 +12,11 @@ from loanscope.functions.ranking import ranking_metrics
 from loanscope.operators import cleaning
 from loanscope.operators.detectors import lof_scores
 from loanscope.operators.panel import (
-    build_panel, forward_fill_expr, pct_change_expr, slope_by_position_expr,
+    build_panel, forward_fill_expr, pct_change_expr, series_features, slope_by_position_expr,
 )
-from loanscope.operators.repayment import repayment_features, with_steps
+from loanscope.operators.repayment import repayment_exprs, repayment_features, with_steps
 from loanscope.operators.scaling import fit_minmax, fit_robust
+from loanscope.plans.loan_data import LoanData
 from loanscope.sources.tables import PANEL_MEASURES
 
 # Balances of one eligible loan per case: rate 0, remaining months 12, 11, 10, ...
@@ -179,3 +180,17 @@ def test_label_encoding_by_join_equals_literal_maps(spark, monkeypatch):
     large = {r["id"]: (r["flag"], r["name"]) for r in cleaning.label_encode(train, apply, ["flag", "name"]).collect()}
     # code-point order puts UNKNOWN before lower-case names: UNKNOWN 0, a 1, b 2, c 3
     assert small == large == {1: (0, 3), 2: (1, 0), 3: (2, 1), 4: (3, 0)}
+
+
+def test_slopes_read_their_series_once(spark):
+    slope, trend = slope_by_position_expr("balances"), repayment_exprs("paid")["Early_Payment_Trend"]
+    assert slope.count("balances") == trend.count("paid") == 1
+    rows = spark.createDataFrame([(1, [1.0, None, 5.0, 7.0]), (2, [None, 3.0]), (3, [4.0, 4.0, 4.0]), (4, [])], "id int, balances array<double>")
+    assert [r[0] for r in rows.orderBy("id").select(F.expr(slope)).collect()] == [pytest.approx(2.0), None, 0.0, None]
+
+
+def test_panel_features_are_those_of_the_series_and_of_repayment(spark, odd_dir):
+    data = LoanData(spark, odd_dir)
+    apart = series_features(data.panel).join(data.repayment, on="loan_id", how="full")
+    got = data.panel_features.select(apart.columns)
+    assert got.count() == apart.count() and got.exceptAll(apart).isEmpty()
