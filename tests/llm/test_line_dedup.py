@@ -118,3 +118,11 @@ def test_membership_filter_never_misses_a_member(spark, monkeypatch):
     assert len(got) == 6000 and all(r._maybe for r in got if r.id % 10 == 0)
     assert sum(r._maybe for r in got) < 700
     assert not any(r._maybe for r in groups.with_membership(df, "id", df.where("false").select("id")).collect())
+
+
+def test_lines_that_share_two_blocks_meet_even_if_those_have_one_mark(spark):
+    # Blocks 1 and 65 set the same bit of the first number, and all small ones that of the second.
+    blocks = {1: [1, 65, 2, 3], 2: [1, 65, 4, 5], 3: [2, 3 << 40, 5 << 30, 7 << 50]}
+    rows = line_dedup.blocks_of(spark.createDataFrame([(i, 100, b) for i, b in blocks.items()], "digest long, length int, blocks array<long>"))
+    alone = spark.createDataFrame([], "node long, group long")
+    assert {(r.a, r.b) for r in line_dedup.all_pairs(rows, *line_dedup.keys_of(rows), alone).collect()} == {(1, 2)}
