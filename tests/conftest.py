@@ -29,6 +29,9 @@ def spark():
         .appName("loanscope-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        # one session runs every test, so its heap has to hold what Spark remembers of all their queries
+        .config("spark.driver.memory", "4g")
+        .config("spark.sql.ui.retainedExecutions", "20")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
